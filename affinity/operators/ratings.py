@@ -23,29 +23,38 @@ from affinity.functions.frames import with_single_row
 N_GENRES = 19
 
 
+# Columns every delivery of an event carries unchanged.
+STABLE_PAYLOAD = {"user_id", "movie_id", "ts"}
+
+
 def distinct_events(events: DataFrame, *payload: str) -> DataFrame:
     """One row per event_id with the given payload columns.
 
-    Copies of an event share their payload, so a plain ``distinct`` keyed on
-    the event id and payload de-duplicates; it is hashed on the event id,
-    which spreads evenly, and pre-aggregated map-side.
+    An event's payload is that of its earliest delivery.  User, movie and
+    event time are the same in every delivery, so when only those are asked
+    for a plain ``distinct`` suffices; nullable columns (rating, source) may
+    have been filled in or dropped by a redelivery, so they are taken from the
+    first delivery with ``min_by``.  Either way the shuffle is keyed on the
+    event id, which spreads evenly, after a map-side partial aggregation.
     """
-    return events.select("event_id", *payload).distinct()
+    if set(payload) <= STABLE_PAYLOAD:
+        return events.select("event_id", *payload).distinct()
+    first = F.min_by(F.struct(*payload), F.col("received_at"))
+    return events.groupBy("event_id").agg(first.alias("p")).select("event_id", "p.*")
 
 
 def dedup_rating_events(events: DataFrame) -> DataFrame:
-    """One row per event: payload as delivered, the first arrival and the number of deliveries."""
+    """One row per event: its first delivery's payload, first arrival and delivery count."""
+    payload = ["user_id", "movie_id", "rating", "ts", "source"]
     return (
         events.groupBy("event_id")
         .agg(
-            F.first("user_id").alias("user_id"),
-            F.first("movie_id").alias("movie_id"),
-            F.first("rating", ignorenulls=True).alias("rating"),
-            F.first("ts").alias("ts"),
+            F.min_by(F.struct(*payload), F.col("received_at")).alias("p"),
             F.min("received_at").alias("received_at"),
-            F.first("source", ignorenulls=True).alias("source"),
             F.count(F.lit(1)).cast("int").alias("n_deliveries"),
         )
+        .select("event_id", *[F.col(f"p.{c}").alias(c) for c in payload[:4]],
+                "received_at", F.col("p.source").alias("source"), "n_deliveries")
     )
 
 
@@ -103,9 +112,11 @@ def rank_top(counts: DataFrame, k: int) -> DataFrame:
 
 def ratings_summary(events: DataFrame) -> DataFrame:
     """One row: rows, distinct ratings, users, movies and null-rating events."""
-    per_event = events.groupBy("event_id", "user_id", "movie_id").agg(
+    per_event = events.groupBy("event_id").agg(
+        F.first("user_id").alias("user_id"),
+        F.first("movie_id").alias("movie_id"),
         F.count(F.lit(1)).alias("rows"),
-        F.max(F.col("rating").isNull().cast("int")).alias("null_rating"),
+        F.min_by(F.col("rating").isNull().cast("int"), F.col("received_at")).alias("null_rating"),
     )
     per_user_movie = per_event.groupBy("user_id", "movie_id").agg(
         F.sum("rows").alias("rows"),

@@ -1,0 +1,29 @@
+"""Every job that has reference SQL returns the same rows as DuckDB does."""
+
+import importlib
+import os
+
+import pytest
+
+from affinity.plans.reference_sql import reference_sql
+from helpers import assert_same_rows
+
+PLAN_MODULES = ["ratings", "graph", "ingest", "text", "modelling", "explore", "catalogue"]
+
+
+def job(name):
+    for module in PLAN_MODULES:
+        mod = importlib.import_module(f"affinity.plans.{module}")
+        if hasattr(mod, name):
+            return getattr(mod, name)
+    raise KeyError(name)
+
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, data_root, name, scale):
+    data_dir = os.path.join(data_root, scale)
+    assert_same_rows(job(name)(spark, data_dir), data_dir, SQL[name])
