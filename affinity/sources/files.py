@@ -25,10 +25,21 @@ def read_line_files(spark: SparkSession, path: str, base: str | None = None) ->
            .text(path)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("file_path"),
-                   F.col("_metadata.file_block_start").alias("block_start"),
-                   F.monotonically_increasing_id().alias("row_id")))
-    # Rows of one split are consecutive within one task, so their ids are
-    # consecutive too: the split's first id gives each row's local position.
+                   F.col("_metadata.file_block_start").alias("block_start")))
+    return number_lines(raw, base or path)
+
+
+def number_lines(raw: DataFrame, base: str) -> DataFrame:
+    """Number lines of (line, file_path, block_start) rows straight from a text scan.
+
+    Rows of one input split are consecutive within one task, so their
+    ``monotonically_increasing_id`` values are consecutive too: the split's
+    first id gives each row's position in the split, and the line counts of
+    the file's earlier splits (a window over the small per-split table) give
+    the offset.  Must be applied to the scan's own partitions, before any
+    shuffle.
+    """
+    raw = raw.withColumn("row_id", F.monotonically_increasing_id())
     splits = raw.groupBy("file_path", "block_start").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
@@ -37,7 +48,7 @@ def read_line_files(spark: SparkSession, path: str, base: str | None = None) ->
     numbered = raw.join(splits.select("file_path", "block_start", "first_id", "lines_before"),
                         ["file_path", "block_start"])
     return numbered.select(
-        relative_name(F.col("file_path"), base or path).alias("file_name"),
+        relative_name(F.col("file_path"), base).alias("file_name"),
         (F.col("lines_before") + F.col("row_id") - F.col("first_id") + 1).cast("bigint")
         .alias("line_no"),
         "line",
