@@ -8,7 +8,7 @@ import pytest
 from affinity.plans.reference_sql import reference_sql
 from helpers import assert_same_rows
 
-PLAN_MODULES = ["ratings", "graph", "ingest", "text", "modelling", "explore", "catalogue", "streams"]
+PLAN_MODULES = ["ratings", "graph", "ingest", "text", "modelling", "explore", "catalogue", "streams", "incremental"]
 
 
 def job(name):
