@@ -16,3 +16,16 @@ def with_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
     return (df.withColumn(key, F.lit(1))
             .join(F.broadcast(single.withColumn(key, F.lit(1))), key)
             .drop(key))
+
+
+def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``minimum`` tasks only when its scan yields fewer.
+
+    Large inputs already arrive in many splits and are left alone (no extra
+    shuffle); a table stored as one big row group would otherwise be
+    processed by a single task.
+    """
+    want = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df

@@ -8,6 +8,7 @@ input is released once the fits are done.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -35,23 +36,30 @@ def clustering_input(points: DataFrame, cols: Sequence[str], key: str = "point_i
 
 
 def kmeans_runs(data: DataFrame, k: int = 10, runs: int = 10, seed: int = 42,
-                max_iter: int = 20, partitions: int | None = None) -> KMeansRuns:
+                max_iter: int = 20, partitions: int | None = None,
+                parallel_fits: int = 8, key: str = "point_id") -> KMeansRuns:
     """Fit ``runs`` k-means models with seeds seed, seed+1, ...; mark the cheapest.
 
     ``data`` must carry a ``features`` vector column.  Ties in cost go to the
-    lower run number.
+    lower run number.  The points are hash-partitioned on ``key`` into
+    ``partitions`` tasks (default: the session's parallelism), so seeding
+    does not depend on how the input files happened to be split.
     """
-    if partitions:
-        data = data.repartition(partitions)
-    data = data.persist()
+    n = partitions or data.sparkSession.sparkContext.defaultParallelism
+    data = data.repartition(n, key).persist()
+
+    def fit(run: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed + run, maxIter=max_iter,
+                      featuresCol="features", predictionCol="cluster").fit(data)
+
     try:
-        models, rows = [], []
-        for run in range(runs):
-            model = KMeans(k=k, seed=seed + run, maxIter=max_iter,
-                           featuresCol="features", predictionCol="cluster").fit(data)
-            models.append(model)
-            rows.append((run, seed + run, int(model.summary.numIter),
-                         float(model.summary.trainingCost)))
+        data.count()
+        # Restarts are independent jobs; submitting a few at once keeps the
+        # cluster busy when one fit's tasks cannot fill it.
+        with ThreadPoolExecutor(max_workers=max(1, min(runs, parallel_fits))) as pool:
+            models = list(pool.map(fit, range(runs)))
+        rows = [(run, seed + run, int(m.summary.numIter), float(m.summary.trainingCost))
+                for run, m in enumerate(models)]
     finally:
         data.unpersist()
     best = min(range(runs), key=lambda r: (rows[r][3], r))

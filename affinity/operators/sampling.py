@@ -39,17 +39,16 @@ def train_test_split(events: DataFrame, seed: int = 42, train_fraction: float =
 def split_sizes(split: DataFrame) -> DataFrame:
     """(split, n, n_users, n_movies) for "train" and "test", zeros included.
 
-    Distinct users and movies are counted in two levels (per side and id,
-    then per side) so a hot user or movie is reduced map-side.
+    One aggregation: the distinct counts are expanded into (side, user) and
+    (side, movie) groups, which spread evenly, before the final two-row
+    aggregation.
     """
-    n = split.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
-    users = split.select("split", "user_id").distinct().groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_users"))
-    movies = split.select("split", "movie_id").distinct().groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_movies"))
+    sizes = split.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("movie_id").alias("n_movies"))
     sides = split.sparkSession.createDataFrame([("train",), ("test",)], "split string")
-    return sides.join(n, "split", "left").join(users, "split", "left").join(
-        movies, "split", "left").select(
+    return sides.join(F.broadcast(sizes), "split", "left").select(
         "split", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                    for c in ("n", "n_users", "n_movies")])
 

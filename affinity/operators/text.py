@@ -1,9 +1,10 @@
 """Word counts over text lines.
 
-Lines are spread over tasks (a source file of one row group would otherwise
-be one task), normalised with native string functions, exploded into tokens
-and counted with a partial (map-side) aggregation, so a very frequent word
-reaches the shuffle as one row per task.
+Lines are normalised with native string functions, exploded into tokens and
+counted with a partial (map-side) aggregation, so a very frequent word
+reaches the shuffle as one row per task.  Before the regex-heavy
+normalisation, an input that arrives as fewer splits than the session's
+parallelism is spread round-robin (large inputs are left as they are).
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affinity.functions.frames import ensure_parallelism
 from affinity.functions.text import fold_case, space_split_words, strip_patterns, tokens
 
 # Side input guard: skip patterns become literals in the plan.
@@ -53,20 +55,12 @@ def validate_patterns(spark, patterns: Sequence[str]) -> None:
         raise
 
 
-def spread(lines: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin lines over tasks before the per-line work.
-
-    Raw text arrives in few, large files; without this a single task would
-    normalise a whole file.
-    """
-    n = partitions or lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(n)
-
-
 def normalized_tokens(lines: DataFrame, patterns: Sequence[str], case_sensitive: bool = False,
                       keep: Sequence[str] = ()) -> DataFrame:
     """(keep..., word): one row per token after case folding and pattern deletion."""
     line = strip_patterns(fold_case(F.col("line"), case_sensitive), patterns)
+    if patterns and not lines.isStreaming:
+        lines = ensure_parallelism(lines.select("line", *keep))
     return lines.select(*keep, F.explode(tokens(line)).alias("word"))
 
 
@@ -100,6 +94,8 @@ def word_token_total(lines: DataFrame, patterns: Sequence[str],
                      case_sensitive: bool = False) -> DataFrame:
     """One row: (input_words, n_lines, n_empty_lines) of the normalised word count."""
     line = strip_patterns(fold_case(F.col("line"), case_sensitive), patterns)
+    if patterns:
+        lines = ensure_parallelism(lines.select("line"))
     per_line = lines.select(F.size(tokens(line)).alias("k"))
     return per_line.agg(
         F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("input_words"),
