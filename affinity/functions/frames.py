@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 def with_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
     """Append the columns of a one-row DataFrame (a global aggregate) to every row.
 
-    Done as a broadcast equi-join on a constant key: the right side is one
-    row by construction (an ungrouped aggregate), so the broadcast is bounded.
+    Each column becomes a scalar subquery, evaluated once and used as a
+    constant by the outer plan, so no join is planned at all.
     """
-    key = "__single_row_key"
-    return (df.withColumn(key, F.lit(1))
-            .join(F.broadcast(single.withColumn(key, F.lit(1))), key)
-            .drop(key))
+    out = df
+    for name in single.columns:
+        out = out.withColumn(name, single.select(name).scalar())
+    return out
 
 
 def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:

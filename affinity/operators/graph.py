@@ -79,12 +79,12 @@ def graph_links(weights: DataFrame, nodes: DataFrame) -> DataFrame:
 def checked_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes``, evaluated together with the link check.
 
-    A one-row count of the links (whose filter fails on a linked movie
-    without a catalogue row) is attached to the nodes, so reading the nodes
-    runs the check too.
+    The nodes are filtered on a scalar subquery over the links (whose own
+    filter fails on a linked movie without a catalogue row); a filter cannot
+    be pruned, so reading the nodes always runs the check.
     """
-    guard = links.agg(F.count(F.lit(1)).alias("n_links"))
-    return with_single_row(nodes, guard).drop("n_links")
+    checked = links.agg((F.count(F.lit(1)) >= 0).alias("ok"))
+    return nodes.where(checked.scalar())
 
 
 def co_rating_graph(counts: DataFrame, catalogue: DataFrame, k: int = 50

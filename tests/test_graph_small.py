@@ -55,6 +55,8 @@ def test_linked_movie_needs_one_catalogue_line(spark, change):
     nodes, links = graph_from_lines(lines(spark, RATINGS, "r"), lines(spark, catalogue, "c"), k=3)
     with pytest.raises(Exception, match="30"):
         links.collect()
+    with pytest.raises(Exception, match="30"):
+        G.checked_nodes(nodes, links).collect()
 
 
 def test_identical_repeated_catalogue_lines_merge(spark):
