@@ -35,6 +35,24 @@ def _graph(spark, a):
     log.info("graph document written to %s", write_graph(nodes, links, a.out))
 
 
+def _edges(spark, a):
+    from affinity.operators import graph as G
+    from affinity.operators.cooccurrence import co_rating_weights
+    from affinity.operators.ratings import user_movie_counts
+    counts = user_movie_counts(spark.read.parquet(a.events))
+    top = G.top_with_counts(counts, a.k)
+    top.write.mode("overwrite").parquet(os.path.join(a.out, "top_movies"))
+    co_rating_weights(counts, top, a.k).write.mode("overwrite").parquet(
+        os.path.join(a.out, "pair_counts"))
+
+
+def _merge_changes(spark, a):
+    from affinity.plans.catalogue import merge_into_catalogue
+    movies = spark.read.parquet(a.seed_catalogue) if a.seed_catalogue else None
+    version = merge_into_catalogue(spark, a.store, spark.read.parquet(a.changes), movies)
+    log.info("catalogue version %s written", version)
+
+
 def _ingest(spark, a):
     from affinity.plans.ingest import ingest_files
     ingest_files(spark, a.ratings, a.catalogue, a.out, a.strict)
@@ -71,7 +89,12 @@ def _wordcount(spark, a):
     if a.patterns:
         patterns = T.skip_pattern_list(
             read_line_files(spark, a.patterns).select(F.col("line").alias("pattern")))
-    counts = T.word_count_normalized(lines, patterns, case_sensitive=a.case_sensitive)
+    if a.mode == "split-space":
+        counts = T.word_count_split_space(lines)
+    elif a.mode == "tokens":
+        counts = T.word_count_tokens(lines)
+    else:
+        counts = T.word_count_normalized(lines, patterns, case_sensitive=a.case_sensitive)
     write_counts(counts, a.out, a.style)
     total = T.word_token_total(lines, patterns, a.case_sensitive).first()
     log.info("input words %s over %s lines", total["input_words"], total["n_lines"])
@@ -118,6 +141,18 @@ def main(argv=None) -> None:
     g.add_argument("--strict", action="store_true")
     g.set_defaults(run=_graph)
 
+    e = sub.add_parser("edges", help="top-k movie table and its co-rating edge table")
+    e.add_argument("--events", required=True)
+    e.add_argument("--out", required=True)
+    e.add_argument("--k", type=int, default=1000)
+    e.set_defaults(run=_edges)
+
+    c = sub.add_parser("merge-changes", help="merge a change batch into the stored catalogue")
+    c.add_argument("--store", required=True)
+    c.add_argument("--changes", required=True)
+    c.add_argument("--seed-catalogue")
+    c.set_defaults(run=_merge_changes)
+
     i = sub.add_parser("ingest", help="typed tables and quarantines from raw files")
     i.add_argument("--ratings", required=True)
     i.add_argument("--catalogue", required=True)
@@ -145,6 +180,7 @@ def main(argv=None) -> None:
     w.add_argument("--out", required=True)
     w.add_argument("--style", choices=["tsv", "tuple"], default="tsv")
     w.add_argument("--case-sensitive", action="store_true")
+    w.add_argument("--mode", choices=["normalized", "tokens", "split-space"], default="normalized")
     w.set_defaults(run=_wordcount)
 
     k = sub.add_parser("kmeans", help="k-means labels and centres stored under a run id")

@@ -90,10 +90,9 @@ def write_clusters(assignments: DataFrame, centers: DataFrame, out_dir: str, run
     Both tables are partitioned by ``run_id`` and written with dynamic
     partition overwrite, so other runs' folders are left alone.
     """
-    spark = assignments.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for name, df in (("assignments", assignments), ("centers", centers)):
         (df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(os.path.join(out_dir, name)))
 
 

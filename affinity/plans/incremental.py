@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from affinity.sources import tables
-from affinity.streaming import tables as V
+from affinity.sources import stored as V
 from affinity.streaming.runner import job_folder
 
 COUNTS_SCHEMA = T.StructType([
@@ -60,17 +60,17 @@ def _backfill_dir(store: str) -> str:
 
 
 def _backfilled(spark: SparkSession, store: str) -> bool:
-    return any(n == "counted_backfill" and ok for n, ok in V._fs_children(spark, store))
+    return any(n == "counted_backfill" and ok for n, ok in V.children(spark, store))
 
 
 def _day_folders(spark: SparkSession, store: str) -> dict[str, str]:
     """Merged day -> folder holding its counted events."""
     found = {}
     if _backfilled(spark, store):
-        for n, _ in V._fs_children(spark, _backfill_dir(store)):
+        for n, _ in V.children(spark, _backfill_dir(store)):
             if n.startswith("day="):
                 found[n.split("=", 1)[1]] = os.path.join(_backfill_dir(store), n)
-    for n, ok in V._fs_children(spark, _counted_dir(store)):
+    for n, ok in V.children(spark, _counted_dir(store)):
         if n.startswith("day=") and ok:
             found[n.split("=", 1)[1]] = os.path.join(_counted_dir(store), n)
     return found

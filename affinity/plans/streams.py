@@ -19,7 +19,7 @@ from affinity.streaming import events as SE
 from affinity.streaming import lines as SL
 from affinity.streaming import words as SW
 from affinity.streaming.runner import job_folder, stream_table
-from affinity.streaming.tables import read_appended
+from affinity.sources.stored import read_appended
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:

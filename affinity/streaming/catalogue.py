@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from affinity.operators.catalogue import catalogue_state, catalogue_view, merge_changes
 from affinity.schemas import MOVIES
-from affinity.streaming import tables as V
+from affinity.sources import stored as V
 from affinity.streaming.runner import run_available
 
 STATE_SCHEMA = T.StructType(

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from affinity.functions.frames import with_single_row
 from affinity.schemas import RATING_EVENTS
-from affinity.streaming import tables as V
+from affinity.sources import stored as V
 from affinity.streaming.runner import run_available, stream_table, use_rocksdb_state
 
 PAYLOAD = ["user_id", "movie_id", "rating", "ts", "received_at", "source"]

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from affinity.operators import parsing as P
 from affinity.schemas import RAW_LINES
 from affinity.sources.files import number_lines
-from affinity.streaming import tables as V
+from affinity.sources import stored as V
 from affinity.streaming.runner import run_available, stream_table
 
 VALID_SCHEMA = T.StructType([

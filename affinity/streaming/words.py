@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from affinity.operators.text import count_words, normalized_tokens
-from affinity.streaming import tables as V
+from affinity.sources import stored as V
 from affinity.streaming.runner import run_available, use_rocksdb_state
 
 COUNTS_SCHEMA = T.StructType([

@@ -72,7 +72,7 @@ def run_in_two_parts(spark, scratch, job):
 
 def test_dedup_stream_appends_each_event_once(spark, scratch):
     out = run_in_two_parts(spark, scratch, SE.dedup_events)
-    from affinity.streaming.tables import read_appended
+    from affinity.sources.stored import read_appended
     got = read_appended(spark, out, SE.DEDUP_SCHEMA)
     expected = R.dedup_rating_events(spark.createDataFrame(all_rows(), RATING_EVENTS)).drop(
         "n_deliveries")
@@ -171,3 +171,32 @@ def test_stream_table_reads_single_file(spark, scratch):
     files = [p for p in os.listdir(path) if p.endswith(".parquet")]
     stream = stream_table(spark, os.path.join(path, files[0]), RAW_LINES)
     assert stream.isStreaming
+
+
+def test_stored_catalogue_merge_is_repeatable(spark, scratch):
+    from affinity.plans.catalogue import merge_into_catalogue, read_catalogue
+    movies = spark.createDataFrame(
+        [(1, "One", "", "", None, ["0"] * 19, at(-100))],
+        "movie_id bigint, title string, release_date string, video_release_date string, url string, "
+        "genre_flags array<string>, added_at timestamp_ntz")
+    changes = spark.createDataFrame(
+        [(20, 1, "upsert", at(2), "One b", "", "", "u", ["1"] * 19),
+         (21, 2, "upsert", at(3), "Two", "", "", None, ["0"] * 19)], MOVIE_CHANGES)
+    store = os.path.join(scratch, "catalogue")
+    assert merge_into_catalogue(spark, store, changes, movies) == 0
+    first = normalized(read_catalogue(spark, store).collect())
+    assert merge_into_catalogue(spark, store, changes) == 1
+    assert normalized(read_catalogue(spark, store).collect()) == first
+    assert {r[1] for r in first} == {"One b", "Two"}
+
+
+def test_write_clusters_replaces_only_its_run(spark, scratch):
+    from affinity.plans.explore import write_clusters
+    out = os.path.join(scratch, "clusters")
+    a = spark.createDataFrame([(1, 0), (2, 1)], "point_id bigint, cluster int")
+    c = spark.createDataFrame([(0, [0.0]), (1, [1.0])], "cluster int, center array<double>")
+    write_clusters(a, c, out, "r1")
+    write_clusters(a.limit(1), c, out, "r2")
+    write_clusters(a.limit(1), c, out, "r1")
+    got = spark.read.parquet(os.path.join(out, "assignments")).groupBy("run_id").count().collect()
+    assert sorted((r.run_id, r["count"]) for r in got) == [("r1", 1), ("r2", 1)]
