@@ -65,8 +65,12 @@ def user_movie_counts(events: DataFrame) -> DataFrame:
     hot user or movie never meets a single-key shuffle here: the shuffle keys
     are (event, user, movie) and then (user, movie).
     """
+    # movie_id is never null in the log; stating it keeps every consumer's
+    # plan identical (joins on movie_id infer the same filter), so the
+    # de-duplicating shuffle is computed once and reused.
+    rated = events.where(F.col("movie_id").isNotNull())
     return (
-        distinct_events(events, "user_id", "movie_id")
+        distinct_events(rated, "user_id", "movie_id")
         .groupBy("user_id", "movie_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )

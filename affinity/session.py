@@ -39,3 +39,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df, name: str, partition_by: str | None = None):
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    Cuts the lineage of an expensive intermediate that several steps reuse
+    (and that must survive executor loss) without holding it in memory.
+    Partitioning by a column lets later filters on it prune whole folders.
+    """
+    import os
+    import uuid
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path) if not partition_by else \
+        spark.read.parquet(path).select(*df.columns)
