@@ -248,3 +248,28 @@ def genre_rating_counts(events: DataFrame, movies: DataFrame) -> DataFrame:
         F.coalesce("n_ratings", F.lit(0)).cast("bigint").alias("n_ratings"),
         F.coalesce("n_primary_ratings", F.lit(0)).cast("bigint").alias("n_primary_ratings"),
     )
+
+
+def rating_arrival_lag(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """(source, n_events, n_over_1h, n_over_24h, lag_p50, lag_p99, lag_max) per client.
+
+    The lag of an event is the time from its event time (``ts``) to its first
+    delivery, in seconds.  It shows how much lateness a streaming count must
+    allow for each client.  Percentiles are Greenwald-Khanna estimates with
+    rank error at most n / ``accuracy``; counts and the maximum are exact.
+    """
+    first = events.groupBy("event_id").agg(
+        F.min_by(F.struct("source", "ts"), F.col("received_at")).alias("p"),
+        F.min("received_at").alias("received_at"))
+    lag = first.select(
+        F.col("p.source").alias("source"),
+        (F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)")
+         - F.col("p.ts")).alias("lag"))
+    return lag.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count(F.when(F.col("lag") > 3600, 1)).alias("n_over_1h"),
+        F.count(F.when(F.col("lag") > 86400, 1)).alias("n_over_24h"),
+        F.percentile_approx("lag", 0.5, accuracy).alias("lag_p50"),
+        F.percentile_approx("lag", 0.99, accuracy).alias("lag_p99"),
+        F.max("lag").alias("lag_max"),
+    )

@@ -200,3 +200,20 @@ def test_write_clusters_replaces_only_its_run(spark, scratch):
     write_clusters(a.limit(1), c, out, "r1")
     got = spark.read.parquet(os.path.join(out, "assignments")).groupBy("run_id").count().collect()
     assert sorted((r.run_id, r["count"]) for r in got) == [("r1", 1), ("r2", 1)]
+
+
+def test_arrival_lag_against_brute_force(spark):
+    from affinity.operators.ratings import rating_arrival_lag
+    got = {r.source: r for r in rating_arrival_lag(spark.createDataFrame(all_rows(), RATING_EVENTS)).collect()}
+    first = {}
+    for event_id, _, _, _, ts, received, source in sorted(all_rows(), key=lambda r: r[5]):
+        first.setdefault(event_id, (source, epoch(received) - ts))
+    by_source = {}
+    for source, lag in first.values():
+        by_source.setdefault(source, []).append(lag)
+    assert set(got) == set(by_source)
+    for source, lags in by_source.items():
+        r = got[source]
+        assert r.n_events == len(lags) and r.lag_max == max(lags)
+        assert r.n_over_24h == sum(lag > 86400 for lag in lags)
+        assert r.lag_p50 in lags
