@@ -1,19 +1,20 @@
 """A stored per-movie rating count table, merged one arrival day at a time.
 
-The store holds two tables:
+The store holds three tables:
 
-* ``counted/day=<date>``: the events first counted on that arrival day
-  (event_id, movie_id, ts), which is how a redelivery on a later day is
-  recognised and skipped (``counted_backfill/day=<date>`` for days built
-  by ``backfill``);
+* ``counted``: partitioned by ``day``, the events first counted on that
+  arrival day (event_id, movie_id, ts); a redelivery on a later day is
+  recognised by an anti join against it and skipped;
 * ``counts/v=<day number>``: (movie_id, n_ratings, last_ts) after merging
-  that day, one version per merged day.
-
-Merging a day that is already in ``counted`` does nothing, so re-running a
-batch leaves the table unchanged.  Because an event is counted exactly once,
-on the first day it arrives, the final table does not depend on how the log
-is cut into batches; ``backfill`` uses that to build the state for a range of
-past days in one pass.
+  that day, one version per merged day;
+* ``log``: one row per merged day, written last.
+
+Merging a day found in the log does nothing, so re-running a batch leaves the
+table unchanged; a merge interrupted before its log row is redone from
+scratch, ignoring its own partial ``counted`` partition.  Because an event is
+counted exactly once, on the first day it arrives, the final table does not
+depend on how the log is cut into batches; ``backfill`` uses that to build
+the state for a range of past days in one pass.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from affinity.sources import tables
 from affinity.sources import stored as V
+from affinity.sources import tables
 from affinity.streaming.runner import job_folder
 
 COUNTS_SCHEMA = T.StructType([
@@ -38,7 +39,9 @@ COUNTED_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("movie_id", T.LongType()),
     T.StructField("ts", T.LongType()),
+    T.StructField("day", T.DateType()),
 ])
+LOG_SCHEMA = T.StructType([T.StructField("day", T.DateType())])
 
 EPOCH_DAY = dt.date(1970, 1, 1)
 
@@ -47,64 +50,44 @@ def day_number(day: dt.date) -> int:
     return (day - EPOCH_DAY).days
 
 
-def _counted_dir(store: str) -> str:
-    return os.path.join(store, "counted")
-
-
-def _counts_dir(store: str) -> str:
-    return os.path.join(store, "counts")
-
-
-def _backfill_dir(store: str) -> str:
-    return os.path.join(store, "counted_backfill")
-
-
-def _backfilled(spark: SparkSession, store: str) -> bool:
-    return any(n == "counted_backfill" and ok for n, ok in V.children(spark, store))
-
-
-def _day_folders(spark: SparkSession, store: str) -> dict[str, str]:
-    """Merged day -> folder holding its counted events."""
-    found = {}
-    if _backfilled(spark, store):
-        for n, _ in V.children(spark, _backfill_dir(store)):
-            if n.startswith("day="):
-                found[n.split("=", 1)[1]] = os.path.join(_backfill_dir(store), n)
-    for n, ok in V.children(spark, _counted_dir(store)):
-        if n.startswith("day=") and ok:
-            found[n.split("=", 1)[1]] = os.path.join(_counted_dir(store), n)
-    return found
+def _path(store: str, name: str) -> str:
+    return os.path.join(store, name)
 
 
-def merged_days(spark: SparkSession, store: str) -> list[str]:
-    return sorted(_day_folders(spark, store))
+def merged_days(spark: SparkSession, store: str) -> list[dt.date]:
+    """Days recorded in the merge log (a small table: one row per day)."""
+    if not any(n == "log" for n, _ in V.children(spark, store)):
+        return []
+    rows = spark.read.schema(LOG_SCHEMA).parquet(_path(store, "log")).distinct().collect()
+    return sorted(r["day"] for r in rows)
 
 
-def _counted_ids(spark: SparkSession, store: str) -> DataFrame:
-    folders = _day_folders(spark, store)
-    if not folders:
+def _counted(spark: SparkSession, store: str) -> DataFrame:
+    if not any(n == "counted" for n, _ in V.children(spark, store)):
         return spark.createDataFrame([], COUNTED_SCHEMA)
-    return spark.read.schema(COUNTED_SCHEMA).parquet(*folders.values())
+    return spark.read.schema(COUNTED_SCHEMA).parquet(_path(store, "counted"))
 
 
 def merge_day(spark: SparkSession, events: DataFrame, day: dt.date, store: str) -> bool:
     """Merge the events that arrived on ``day`` (UTC); return False if already merged."""
-    if day.isoformat() in merged_days(spark, store):
+    if day in merged_days(spark, store):
         return False
     arrived = events.where(F.to_date("received_at") == F.lit(day)).select(
         "event_id", "movie_id", "ts").distinct()
-    new = arrived.join(_counted_ids(spark, store).select("event_id"), "event_id", "left_anti")
-    day_dir = os.path.join(_counted_dir(store), f"day={day.isoformat()}")
+    earlier = _counted(spark, store).where(F.col("day") != F.lit(day)).select("event_id")
+    new = arrived.join(earlier, "event_id", "left_anti")
+    day_dir = os.path.join(_path(store, "counted"), f"day={day.isoformat()}")
     new.write.mode("overwrite").parquet(day_dir)
-    added = spark.read.schema(COUNTED_SCHEMA).parquet(day_dir)
+    added = spark.read.schema(COUNTED_SCHEMA[:3]).parquet(day_dir)
     delta = added.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_new"),
                                          F.max("ts").alias("ts_new"))
-    prev = V.read_before(spark, _counts_dir(store), day_number(day), COUNTS_SCHEMA)
+    prev = V.read_before(spark, _path(store, "counts"), day_number(day), COUNTS_SCHEMA)
     merged = prev.join(delta, "movie_id", "full_outer").select(
         "movie_id",
         (F.coalesce("n_ratings", F.lit(0)) + F.coalesce("n_new", F.lit(0))).alias("n_ratings"),
         F.greatest("last_ts", "ts_new").alias("last_ts"))
-    V.write_version(merged, _counts_dir(store), day_number(day))
+    V.write_version(merged, _path(store, "counts"), day_number(day))
+    spark.createDataFrame([(day,)], LOG_SCHEMA).write.mode("append").parquet(_path(store, "log"))
     return True
 
 
@@ -117,15 +100,19 @@ def backfill(spark: SparkSession, events: DataFrame, store: str, until: dt.date)
     first = events.where(F.to_date("received_at") < F.lit(until)).groupBy("event_id").agg(
         F.first("movie_id").alias("movie_id"), F.first("ts").alias("ts"),
         F.to_date(F.min("received_at")).alias("day"))
-    first.write.mode("overwrite").partitionBy("day").parquet(_backfill_dir(store))
-    counted = spark.read.parquet(_backfill_dir(store))
+    # REBALANCE lets adaptive execution size the write tasks per day folder
+    # (coalescing small days, splitting large ones) instead of one file per task and day.
+    first.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(
+        _path(store, "counted"))
+    counted = spark.read.schema(COUNTED_SCHEMA).parquet(_path(store, "counted"))
     counts = counted.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"),
                                              F.max("ts").alias("last_ts"))
-    V.write_version(counts, _counts_dir(store), day_number(until) - 1)
+    V.write_version(counts, _path(store, "counts"), day_number(until) - 1)
+    counted.select("day").distinct().write.mode("append").parquet(_path(store, "log"))
 
 
 def read_counts(spark: SparkSession, store: str) -> DataFrame:
-    return V.read_latest(spark, _counts_dir(store), COUNTS_SCHEMA)
+    return V.read_latest(spark, _path(store, "counts"), COUNTS_SCHEMA)
 
 
 def incremental_movie_counts(spark: SparkSession, data_dir: str, incremental_days: int = 2

@@ -54,7 +54,7 @@ def materialize(df, name: str, partition_by: str | None = None):
     path = os.path.join(checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path) if not partition_by else \
         spark.read.parquet(path).select(*df.columns)
