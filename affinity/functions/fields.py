@@ -23,11 +23,22 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def split_fields(line: Column, delimiter_regex: str) -> Column:
     """Split ``line`` on ``delimiter_regex`` dropping trailing empty fields."""
     trimmed = F.regexp_replace(line, f"(?:{delimiter_regex})+\\z", "")
-    return (
+    return once(trimmed, lambda t: (
         F.when(line == "", F.array(F.lit("")))
-        .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, delimiter_regex, -1))
-    )
+        .when(t == "", F.array().cast("array<string>"))
+        .otherwise(F.split(t, delimiter_regex, -1))))
+
+
+def once(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` evaluated once per row.
+
+    The optimizer inlines a projected expression into every place that uses
+    it (and into filters pushed below the projection), so an expensive value
+    referenced several times would be recomputed each time.  Binding it as
+    the argument of a higher-order function makes every use a reference to
+    the lambda variable instead.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def field(fields: Column, position: int) -> Column:

@@ -90,6 +90,10 @@ def checked_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def co_rating_graph(counts: DataFrame, catalogue: DataFrame, k: int = 50
                     ) -> tuple[DataFrame, DataFrame]:
     """(nodes, links) of the top-k co-rating graph from (user_id, movie_id, n) counts."""
+    # The joins on movie_id infer this filter on one branch only; stating it
+    # for both keeps the two uses of ``counts`` identical, so the shuffle
+    # that builds them runs once and is reused.
+    counts = counts.where(F.col("movie_id").isNotNull())
     top = top_with_counts(counts, k)
     weights = co_rating_weights(counts, top, k)
     nodes = graph_nodes(top, catalogue)

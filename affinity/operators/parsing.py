@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.functions.fields import (
-    PIPE, WHITESPACE_RUN, field, parse_decimal_float, parse_int, parse_long, split_fields,
+    PIPE, WHITESPACE_RUN, field, once, parse_decimal_float, parse_int, parse_long, split_fields,
 )
 from affinity.operators.graph import check
 
@@ -30,56 +30,56 @@ GENRE_FLAGS = 19
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """(file_name, line_no, user_id, movie_id, rating, ts, error) per input line."""
-    fields = split_fields(F.col("line"), WHITESPACE_RUN)
-    staged = lines.select("file_name", "line_no", fields.alias("fields"))
-    typed = staged.select(
-        "file_name", "line_no",
-        (F.size("fields") == RATING_FIELDS).alias("count_ok"),
-        parse_int(field(F.col("fields"), 0)).alias("u"),
-        parse_int(field(F.col("fields"), 1)).alias("m"),
-        parse_decimal_float(field(F.col("fields"), 2)).alias("r"),
-        parse_long(field(F.col("fields"), 3)).alias("t"),
-    )
-    numbers_ok = (F.col("u").isNotNull() & F.col("m").isNotNull()
-                  & F.col("r").isNotNull() & F.col("t").isNotNull())
-    error = (F.when(~F.col("count_ok"), F.lit("field_count"))
-             .when(~numbers_ok, F.lit("bad_number")))
-    good = error.isNull()
-    return typed.select(
-        "file_name", "line_no",
-        F.when(good, F.col("u")).alias("user_id"),
-        F.when(good, F.col("m")).alias("movie_id"),
-        F.when(good, F.col("r")).alias("rating"),
-        F.when(good, F.col("t")).alias("ts"),
-        error.alias("error"),
-    )
+    """(file_name, line_no, user_id, movie_id, rating, ts, error) per input line.
+
+    The split and all typed fields are built in one expression over a single
+    evaluation of the split (see ``once``), so validity filters pushed down
+    by the optimizer do not repeat the regex work per field.
+    """
+    def typed(f):
+        u = parse_int(field(f, 0))
+        m = parse_int(field(f, 1))
+        r = parse_decimal_float(field(f, 2))
+        t = parse_long(field(f, 3))
+        return once(F.struct(u.alias("u"), m.alias("m"), r.alias("r"), t.alias("t")), lambda v: (
+            F.when(F.size(f) != RATING_FIELDS, F.struct(
+                *[F.lit(None).cast(c).alias(n) for n, c in RATING_TYPES], F.lit("field_count").alias("error")))
+            .when(v["u"].isNull() | v["m"].isNull() | v["r"].isNull() | v["t"].isNull(), F.struct(
+                *[F.lit(None).cast(c).alias(n) for n, c in RATING_TYPES], F.lit("bad_number").alias("error")))
+            .otherwise(F.struct(v["u"].alias("user_id"), v["m"].alias("movie_id"),
+                                v["r"].alias("rating"), v["t"].alias("ts"),
+                                F.lit(None).cast("string").alias("error")))))
+
+    parsed = once(split_fields(F.col("line"), WHITESPACE_RUN), typed)
+    return lines.select("file_name", "line_no", parsed.alias("p")).select(
+        "file_name", "line_no", "p.user_id", "p.movie_id", "p.rating", "p.ts", "p.error")
+
+
+RATING_TYPES = [("user_id", "int"), ("movie_id", "int"), ("rating", "float"), ("ts", "bigint")]
+MOVIE_TYPES = [("movie_id", "int"), ("title", "string"), ("release_date", "string"),
+               ("video_release_date", "string"), ("url", "string"), ("genre_flags", "array<string>")]
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, movie_id, title, release_date, video_release_date, url,
-    genre_flags, error) per input line."""
-    fields = split_fields(F.col("line"), PIPE)
-    staged = lines.select("file_name", "line_no", fields.alias("fields"))
-    staged = staged.select(
-        "file_name", "line_no", "fields",
-        (F.size("fields") == CATALOGUE_FIELDS).alias("count_ok"),
-        parse_int(field(F.col("fields"), 0)).alias("id"),
-    )
-    error = (F.when(~F.col("count_ok"), F.lit("field_count"))
-             .when(F.col("id").isNull(), F.lit("bad_id")))
-    good = error.isNull()
-    return staged.select(
-        "file_name", "line_no",
-        F.when(good, F.col("id")).alias("movie_id"),
-        F.when(good, field(F.col("fields"), 1)).alias("title"),
-        F.when(good, field(F.col("fields"), 2)).alias("release_date"),
-        F.when(good, field(F.col("fields"), 3)).alias("video_release_date"),
-        F.when(good, field(F.col("fields"), 4)).alias("url"),
-        F.when(good, F.slice("fields", CATALOGUE_FIELDS - GENRE_FLAGS + 1, GENRE_FLAGS))
-        .alias("genre_flags"),
-        error.alias("error"),
-    )
+    genre_flags, error) per input line, built over a single evaluation of the split."""
+    def typed(f):
+        def bad(reason):
+            return F.struct(*[F.lit(None).cast(c).alias(n) for n, c in MOVIE_TYPES],
+                            F.lit(reason).alias("error"))
+        return once(parse_int(field(f, 0)), lambda movie_id: (
+            F.when(F.size(f) != CATALOGUE_FIELDS, bad("field_count"))
+            .when(movie_id.isNull(), bad("bad_id"))
+            .otherwise(F.struct(
+                movie_id.alias("movie_id"), field(f, 1).alias("title"),
+                field(f, 2).alias("release_date"), field(f, 3).alias("video_release_date"),
+                field(f, 4).alias("url"),
+                F.slice(f, CATALOGUE_FIELDS - GENRE_FLAGS + 1, GENRE_FLAGS).alias("genre_flags"),
+                F.lit(None).cast("string").alias("error")))))
+
+    parsed = once(split_fields(F.col("line"), PIPE), typed)
+    return lines.select("file_name", "line_no", parsed.alias("p")).select(
+        "file_name", "line_no", *[f"p.{n}" for n, _ in MOVIE_TYPES], "p.error")
 
 
 def strict(parsed: DataFrame) -> DataFrame:
