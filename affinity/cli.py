@@ -68,9 +68,7 @@ def _als(spark, a):
         parsed = P.parse_rating_lines(read_line_files(spark, a.ratings))
         if a.quarantine:
             P.invalid_rows(parsed).write.mode("overwrite").parquet(a.quarantine)
-        if a.strict:
-            parsed = P.strict(parsed)
-        split = S.assign_split(P.valid_rows(parsed), a.seed)
+        split = S.assign_split(P.accepted(parsed, a.strict), a.seed)
     else:
         split = S.train_test_split(spark.read.parquet(a.ratings), a.seed)
     params = M.ALSParams(rank=a.rank, iterations=a.iterations, reg=a.reg,
@@ -87,18 +85,19 @@ def _wordcount(spark, a):
     lines = read_line_files(spark, a.text)
     patterns = []
     if a.patterns:
-        patterns = T.skip_pattern_list(
-            read_line_files(spark, a.patterns).select(F.col("line").alias("pattern")))
+        from affinity.sources.files import load_skip_pattern_files
+        patterns = T.skip_pattern_list(load_skip_pattern_files(spark, *a.patterns.split(",")))
     if a.mode == "split-space":
         counts = T.word_count_split_space(lines)
     elif a.mode == "tokens":
         counts = T.word_count_tokens(lines)
     else:
-        counts = T.word_count_normalized(lines, patterns, case_sensitive=a.case_sensitive)
+        counts, observed = T.word_count_with_total(lines, patterns, a.case_sensitive)
+        write_counts(counts, a.out, a.style)
+        log.info("input words: %s", observed.get["input_words"])
+        print({"input_words": observed.get["input_words"]})
+        return
     write_counts(counts, a.out, a.style)
-    total = T.word_token_total(lines, patterns, a.case_sensitive).first()
-    log.info("input words %s over %s lines", total["input_words"], total["n_lines"])
-    print(total.asDict())
 
 
 def _kmeans(spark, a):

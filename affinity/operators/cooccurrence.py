@@ -138,6 +138,14 @@ def movie_positions(top: DataFrame) -> DataFrame:
     )
 
 
+def ratings_of_top_items(ratings: DataFrame, top: DataFrame) -> DataFrame:
+    """Rows of ``ratings`` whose movie is in ``top`` (a left semi join).
+
+    ``top`` holds at most k rows by construction, so it is broadcast.
+    """
+    return ratings.join(F.broadcast(top.select("movie_id")), "movie_id", "left_semi")
+
+
 def co_rating_weights(counts: DataFrame, top: DataFrame, k: int) -> DataFrame:
     """(movie_a, movie_b, weight, n_users) for movies of ``top`` with a < b and weight > 0.
 

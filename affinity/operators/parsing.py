@@ -89,6 +89,18 @@ def strict(parsed: DataFrame) -> DataFrame:
     return parsed.where(check(F.col("error").isNull(), message))
 
 
+def accepted(parsed: DataFrame, strict_mode: bool = False) -> DataFrame:
+    """The typed rows a loader passes on, without the ``error`` column.
+
+    Strict mode fails on the first invalid line; otherwise invalid lines are
+    dropped (and reported through ``invalid_rows``).  The two filters are
+    never combined: the optimizer could let ``error IS NULL`` short-circuit
+    the failing check.
+    """
+    kept = strict(parsed) if strict_mode else parsed.where(F.col("error").isNull())
+    return kept.drop("error")
+
+
 def valid_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("error").isNull()).drop("error")
 
@@ -129,7 +141,11 @@ def catalogue_from_lines(parsed_movies: DataFrame) -> DataFrame:
     Ids listed with two different versions carry ``n_versions`` > 1; the
     graph job fails when such an id is among its nodes.
     """
-    good = valid_rows(parsed_movies)
+    return catalogue_versions(valid_rows(parsed_movies))
+
+
+def catalogue_versions(good: DataFrame) -> DataFrame:
+    """``catalogue_from_lines`` for rows already accepted (no ``error`` column)."""
     versions = good.groupBy("movie_id", *VERSION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return versions.groupBy("movie_id").agg(
         F.first(F.struct(*VERSION_COLUMNS)).alias("v"),

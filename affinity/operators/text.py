@@ -85,6 +85,17 @@ def word_count_normalized(lines: DataFrame, patterns: Sequence[str],
     return count_words(normalized_tokens(lines, patterns, case_sensitive))
 
 
+def word_count_with_total(lines: DataFrame, patterns: Sequence[str],
+                          case_sensitive: bool = False):
+    """(counts, observation): normalised counts, and the token total gathered in the
+    same pass through a named observation (read it after an action on ``counts``)."""
+    from pyspark.sql import Observation
+    observation = Observation("tokens")
+    words = normalized_tokens(lines, patterns, case_sensitive).observe(
+        observation, F.count(F.lit(1)).alias("input_words"))
+    return count_words(words), observation
+
+
 def word_count_by_file(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """(file_name, word, n): normalised counts per source file."""
     return count_words(normalized_tokens(lines, patterns, keep=["file_name"]), "file_name")

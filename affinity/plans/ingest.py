@@ -49,13 +49,10 @@ def graph_from_lines(rating_lines: DataFrame, movie_lines: DataFrame, k: int = 5
     and a top movie with conflicting catalogue lines fails the job.  In
     strict mode any invalid rating or catalogue line fails the job.
     """
-    ratings = P.parse_rating_lines(rating_lines)
-    movies = P.parse_movie_lines(movie_lines)
-    if strict:
-        ratings, movies = P.strict(ratings), P.strict(movies)
-    counts = P.valid_rows(ratings).groupBy("user_id", "movie_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    catalogue = P.catalogue_from_lines(movies).select(
+    ratings = P.accepted(P.parse_rating_lines(rating_lines), strict)
+    movies = P.accepted(P.parse_movie_lines(movie_lines), strict)
+    counts = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+    catalogue = P.catalogue_versions(movies).select(
         "movie_id", "title", "genre_flags", "n_versions")
     return G.co_rating_graph(counts, catalogue, k)
 

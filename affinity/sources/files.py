@@ -81,3 +81,31 @@ def write_counts(counts: DataFrame, out_dir: str, style: str = "tsv") -> None:
     else:
         raise ValueError(f"unknown style {style!r}")
     write_lines(counts.select(line.alias("value")), "value", out_dir)
+
+
+def load_ratings(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Typed ratings (user_id, movie_id, rating, ts) from raw rating files.
+
+    With ``strict`` (the default) the first invalid line fails the job, naming
+    its file and line; otherwise invalid lines are left out (see
+    ``affinity.operators.parsing`` for the quarantine of rejected lines).
+    """
+    from affinity.operators import parsing as P
+    parsed = P.parse_rating_lines(read_line_files(spark, path))
+    return P.accepted(parsed, strict).select("user_id", "movie_id", "rating", "ts")
+
+
+def load_items(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Typed catalogue rows from raw pipe-separated files (strict as in ``load_ratings``)."""
+    from affinity.operators import parsing as P
+    parsed = P.parse_movie_lines(read_line_files(spark, path))
+    return P.accepted(parsed, strict).drop("file_name", "line_no")
+
+
+def load_skip_pattern_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """(file_name, line_no, pattern): one regular expression per line of each file."""
+    frames = [read_line_files(spark, p).withColumnRenamed("line", "pattern") for p in paths]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out

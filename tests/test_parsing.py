@@ -102,3 +102,37 @@ def test_write_counts(spark, scratch, style, expected):
     write_counts(counts, out, style)
     text = "".join(open(os.path.join(out, p)).read() for p in os.listdir(out) if p.startswith("part-"))
     assert text == expected + "\n"
+
+
+def test_strict_loaders(spark, scratch):
+    from affinity.sources.files import load_items, load_ratings, load_skip_pattern_files
+    root = os.path.join(scratch, "r")
+    os.makedirs(root)
+    with open(os.path.join(root, "u.data"), "w") as f:
+        f.write("1 2 3 4\n5\t6\t7\t8\n")
+    got = sorted(tuple(r) for r in load_ratings(spark, root).collect())
+    assert got == [(1, 2, 3.0, 4), (5, 6, 7.0, 8)]
+    with open(os.path.join(root, "bad.data"), "w") as f:
+        f.write("1::2::3::4\n")
+    with pytest.raises(Exception, match="bad.data:1"):
+        load_ratings(spark, root).collect()
+    assert load_ratings(spark, root, strict=False).count() == 2
+    items = os.path.join(scratch, "i")
+    os.makedirs(items)
+    with open(os.path.join(items, "u.item"), "w") as f:
+        f.write(MOVIE_CASES[0][0] + "\n")
+    assert [r.movie_id for r in load_items(spark, items).collect()] == [1]
+    pats = os.path.join(scratch, "p")
+    os.makedirs(pats)
+    with open(os.path.join(pats, "a.txt"), "w") as f:
+        f.write("\\.\n,\n")
+    assert sorted(r.pattern for r in load_skip_pattern_files(spark, pats).collect()) == [",", "\\."]
+
+
+def test_word_total_observed_in_the_same_pass(spark):
+    from affinity.operators.text import word_count_with_total
+    lines = spark.createDataFrame([("f", 1, "a b  a "), ("f", 2, " A,\tb."), ("f", 3, "")],
+                                  "file_name string, line_no bigint, line string")
+    counts, observed = word_count_with_total(lines, [",", r"\."])
+    assert {r.word: r.n for r in counts.collect()} == {"a": 3, "b": 2}
+    assert observed.get["input_words"] == 5
