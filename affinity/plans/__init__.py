@@ -2,5 +2,5 @@
 
 The functions read the folder's Parquet tables and return the job's result
 as a lazy DataFrame.  Where a DuckDB statement can state the same result, it
-sits beside the job as ``<name>.sql`` (see ``reference_sql``).
+sits beside the job as ``<name>.sql`` (see ``expected_sql``).
 """

@@ -1,4 +1,4 @@
-"""Reference SQL statements stored beside the jobs as ``<name>.sql`` files.
+"""SQL statements of expected results, stored beside the jobs as ``<name>.sql`` files.
 
 Each states, in DuckDB's dialect over the data folder's tables registered as
 views under their own names, what the job of the same name returns.  Tests
@@ -12,5 +12,5 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

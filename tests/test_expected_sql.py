@@ -1,11 +1,11 @@
-"""Every job that has reference SQL returns the same rows as DuckDB does."""
+"""Every job with expected-result SQL returns the same rows as DuckDB does."""
 
 import importlib
 import os
 
 import pytest
 
-from affinity.plans.reference_sql import reference_sql
+from affinity.plans.expected_sql import expected_sql
 from helpers import assert_same_rows
 
 PLAN_MODULES = ["ratings", "graph", "ingest", "text", "modelling", "explore", "catalogue", "streams", "incremental"]
@@ -19,11 +19,11 @@ def job(name):
     raise KeyError(name)
 
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_expected_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     assert_same_rows(job(name)(spark, data_dir), data_dir, SQL[name])
