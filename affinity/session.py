@@ -33,11 +33,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     there, so the folder must be visible to every executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = context_dir
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+    if not context_dir:
+        # RDD and model checkpoints (ALS) go to the same shared folder.
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
