@@ -43,7 +43,7 @@ def test_document_from_lines(spark, scratch):
     assert json.loads(doc) == EXPECTED
     assert list(json.loads(doc)) == ["nodes", "links"]
     path = write_graph(nodes, links, scratch + "/graph")
-    with open(path) as f:
+    with open(path.replace("file:", "", 1)) as f:
         assert json.loads(f.read()) == EXPECTED
 
 
