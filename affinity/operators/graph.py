@@ -107,25 +107,32 @@ def graph_from_events(events: DataFrame, movies: DataFrame, k: int = 50
         user_movie_counts(events), movies.select("movie_id", "title", "genre_flags"), k)
 
 
+NODE = "struct<id:bigint,name:string,group:int>"
+LINK = "struct<source:int,target:int,value:bigint>"
+
+
 def graph_document(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """One row, ``doc``: compact JSON {"nodes": [...], "links": [...]} for the viewer.
 
-    Nodes are ordered by id and links by (source, target).  Both lists hold at
-    most k and k(k-1)/2 entries, so the single document is bounded by k.
+    Nodes are ordered by id and links by (source, target).  Both lists are
+    gathered by one aggregation over the union of node and link rows (no
+    subqueries); they hold at most k and k(k-1)/2 entries, so the single
+    document is bounded by k.
     """
-    node_list = nodes.agg(
-        F.sort_array(F.collect_list(F.struct("id", "name", "group"))).alias("nodes"))
-    link_list = links.agg(
-        F.sort_array(F.collect_list(F.struct("source", "target", "value"))).alias("links"))
-    doc = with_single_row(node_list, link_list).select(
-        F.to_json(F.struct(
-            F.transform("nodes", lambda x: F.struct(
-                x["name"].alias("name"), x["id"].alias("id"), x["group"].alias("group"))
-            ).alias("nodes"),
-            F.coalesce("links", F.array().cast(
-                "array<struct<source:int,target:int,value:bigint>>")).alias("links"),
-        )).alias("doc"))
-    return doc
+    node_rows = nodes.select(
+        F.struct(F.col("id").cast("bigint").alias("id"), "name", "group").alias("node"),
+        F.lit(None).cast(LINK).alias("link"))
+    link_rows = links.select(
+        F.lit(None).cast(NODE).alias("node"),
+        F.struct("source", "target", "value").cast(LINK).alias("link"))
+    lists = node_rows.unionByName(link_rows).agg(
+        F.sort_array(F.collect_list("node")).alias("nodes"),
+        F.sort_array(F.collect_list("link")).alias("links"))
+    return lists.select(F.to_json(F.struct(
+        F.transform("nodes", lambda x: F.struct(
+            x["name"].alias("name"), x["id"].alias("id"), x["group"].alias("group"))).alias("nodes"),
+        F.col("links").alias("links"),
+    )).alias("doc"))
 
 
 def movie_neighbors(weights: DataFrame) -> DataFrame:

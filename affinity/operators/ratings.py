@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.fields import primary_genre
-from affinity.functions.frames import with_single_row
 
 N_GENRES = 19
 
@@ -127,16 +126,15 @@ def ratings_summary(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.sum("null_rating").alias("null_events"),
     )
-    users = per_user_movie.select("user_id").distinct().agg(F.count(F.lit(1)).alias("n_users"))
-    movie_n = per_user_movie.select("movie_id").distinct().agg(F.count(F.lit(1)).alias("n_movies"))
-    totals = per_user_movie.agg(
+    # One aggregation: the two distinct counts are expanded over the
+    # (user, movie) table, which is already far smaller than the log.
+    return per_user_movie.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("n_ratings"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("movie_id").alias("n_movies"),
         F.coalesce(F.sum("null_events"), F.lit(0)).cast("bigint").alias("n_null_ratings"),
     )
-    return with_single_row(with_single_row(totals, users), movie_n).select(
-        "n_rows", "n_ratings", "n_users", "n_movies", "n_null_ratings"
-    )
 
 
 def user_baskets(events: DataFrame) -> DataFrame:

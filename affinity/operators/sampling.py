@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from affinity.functions.frames import with_single_row
 from affinity.functions.hashing import md5_prefix, md5_unit
 from affinity.operators.ratings import distinct_events
 
@@ -61,19 +60,41 @@ def rmse(error: Column) -> Column:
 def item_mean_baseline_rmse(split: DataFrame) -> DataFrame:
     """(n_test, n_scored, rmse_item_mean, rmse_global_mean) of two fixed predictors.
 
-    The per-movie training means are a table joined to the test side (no
-    broadcast hint: adaptive execution picks the strategy from its real size).
+    Everything comes from one aggregation per movie -- training sum and
+    count, test sum, sum of squares and count -- followed by one global
+    aggregation over the (small) per-movie table.  The squared errors are
+    expanded as sum((r - m)^2) = sum(r^2) - 2 m sum(r) + n m^2, so no join of
+    the test rows to the means and no second pass for the global mean is
+    needed; a popular movie is reduced map-side like any other key.
     """
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
-    means = train.groupBy("movie_id").agg(F.avg(F.col("rating").cast("double")).alias("item_mean"))
-    global_mean = train.agg(F.avg(F.col("rating").cast("double")).alias("global_mean"))
-    scored = with_single_row(test.join(means, "movie_id", "left"), global_mean)
-    return scored.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.count("item_mean").alias("n_scored"),
-        rmse(F.col("rating") - F.col("item_mean")).alias("rmse_item_mean"),
-        rmse(F.col("rating") - F.col("global_mean")).alias("rmse_global_mean"),
+    r = F.col("rating").cast("double")
+    is_train = F.col("split") == "train"
+    per_movie = split.groupBy("movie_id").agg(
+        F.sum(F.when(is_train, r)).alias("train_sum"),
+        F.count(F.when(is_train, r)).alias("train_n"),
+        F.sum(F.when(~is_train, r)).alias("test_sum"),
+        F.sum(F.when(~is_train, r * r)).alias("test_sq"),
+        F.count(F.when(~is_train, r)).alias("test_n"),
+    )
+    m = F.col("train_sum") / F.col("train_n")
+    scored = F.col("train_n") > 0
+    item_sse = F.col("test_sq") - 2 * m * F.col("test_sum") + F.col("test_n") * m * m
+    totals = per_movie.agg(
+        F.sum("test_n").alias("n_test"),
+        F.sum(F.when(scored, F.col("test_n")).otherwise(0)).alias("n_scored"),
+        F.sum(F.when(scored & (F.col("test_n") > 0), item_sse)).alias("item_sse"),
+        F.sum("train_sum").alias("train_sum"), F.sum("train_n").alias("train_n"),
+        F.sum("test_sum").alias("test_sum"), F.sum("test_sq").alias("test_sq"),
+    )
+    g = F.col("train_sum") / F.col("train_n")
+    global_sse = F.col("test_sq") - 2 * g * F.col("test_sum") + F.col("n_test") * g * g
+    return totals.select(
+        F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
+        F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"),
+        F.when(F.col("n_scored") > 0, F.sqrt(F.greatest(F.col("item_sse"), F.lit(0.0)) / F.col("n_scored")))
+        .alias("rmse_item_mean"),
+        F.when((F.col("n_test") > 0) & (F.col("train_n") > 0),
+               F.sqrt(F.greatest(global_sse, F.lit(0.0)) / F.col("n_test"))).alias("rmse_global_mean"),
     )
 
 
