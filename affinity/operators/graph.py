@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.fields import primary_genre
-from affinity.functions.frames import with_single_row
 from affinity.operators.cooccurrence import co_rating_weights
 from affinity.operators.ratings import rank_top, user_movie_counts
 

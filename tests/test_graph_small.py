@@ -3,10 +3,8 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from affinity.operators import graph as G
-from affinity.operators.cooccurrence import _dense_partials, _sparse_partials
 from affinity.plans.graph import write_graph
 from affinity.plans.ingest import graph_from_lines
 

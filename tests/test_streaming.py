@@ -7,7 +7,6 @@ that a redelivery drops.
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from affinity.operators import catalogue as CAT
 from affinity.operators import ratings as R
