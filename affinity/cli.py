@@ -53,6 +53,34 @@ def _merge_changes(spark, a):
     log.info("catalogue version %s written", version)
 
 
+def _stream(spark, a):
+    from affinity.operators.text import skip_pattern_list
+    from affinity.schemas import MOVIE_CHANGES, RAW_LINES, RATING_EVENTS
+    from affinity.sources.files import load_skip_pattern_files
+    from affinity.streaming import catalogue as SC
+    from affinity.streaming import events as SE
+    from affinity.streaming import lines as SL
+    from affinity.streaming import words as SW
+    from affinity.streaming.runner import set_trigger_interval, stream_table
+    set_trigger_interval(a.every)
+    if a.job_name == "ingest-lines":
+        SL.ingest_landing_folder(spark, a.input, a.out, a.checkpoint, a.max_files)
+        return
+    if a.job_name == "word-count":
+        patterns = skip_pattern_list(load_skip_pattern_files(spark, *a.patterns.split(","))) \
+            if a.patterns else []
+        SW.word_counts(stream_table(spark, a.input, RAW_LINES, a.max_files), patterns,
+                       a.out, a.checkpoint)
+        return
+    if a.job_name == "changes":
+        SC.apply_change_stream(stream_table(spark, a.input, MOVIE_CHANGES, a.max_files),
+                               spark.read.parquet(a.catalogue), a.out, a.checkpoint)
+        return
+    events = stream_table(spark, a.input, RATING_EVENTS, a.max_files)
+    {"dedup": SE.dedup_events, "counts": SE.movie_counts,
+     "hourly": SE.hourly_counts}[a.job_name](events, a.out, a.checkpoint)
+
+
 def _ingest(spark, a):
     from affinity.plans.ingest import ingest_files
     ingest_files(spark, a.ratings, a.catalogue, a.out, a.strict)
@@ -152,6 +180,18 @@ def main(argv=None) -> None:
     c.add_argument("--seed-catalogue")
     c.set_defaults(run=_merge_changes)
 
+    t = sub.add_parser("stream", help="run a streaming job once over new input or continuously")
+    t.add_argument("job_name", choices=["dedup", "counts", "hourly", "ingest-lines",
+                                        "word-count", "changes"])
+    t.add_argument("--input", required=True)
+    t.add_argument("--out", required=True)
+    t.add_argument("--checkpoint", required=True)
+    t.add_argument("--patterns")
+    t.add_argument("--catalogue")
+    t.add_argument("--max-files", type=int)
+    t.add_argument("--every", help='trigger interval such as "1 minute"; omit to run once')
+    t.set_defaults(run=_stream)
+
     i = sub.add_parser("ingest", help="typed tables and quarantines from raw files")
     i.add_argument("--ratings", required=True)
     i.add_argument("--catalogue", required=True)

@@ -43,3 +43,21 @@ def test_ingest_job(spark, scratch):
     assert [(r.file_name, r.line_no, r.error) for r in rejected] == [("u.data", 11, "field_count")]
     conflicts = spark.read.parquet(os.path.join(out, "catalogue_id_conflicts")).collect()
     assert [(r.movie_id, r.n_lines, r.conflicting) for r in conflicts] == [(10, 2, False)]
+
+
+def test_stream_job_resumes(spark, scratch):
+    from affinity.schemas import RATING_EVENTS
+    from affinity.sources.stored import read_appended
+    from affinity.streaming.events import DEDUP_SCHEMA
+    import datetime as dt
+    landing = os.path.join(scratch, "events")
+    t = dt.datetime(2025, 1, 1)
+    rows = [(1, 1, 7, 4.0, 0, t, "web"), (1, 1, 7, 4.0, 0, t + dt.timedelta(hours=1), "web")]
+    spark.createDataFrame(rows[:1], RATING_EVENTS).write.parquet(os.path.join(landing, "a"))
+    args = ["stream", "dedup", "--input", landing + "/*", "--out", os.path.join(scratch, "out"),
+            "--checkpoint", os.path.join(scratch, "cp")]
+    cli.main(args)
+    spark.createDataFrame(rows[1:], RATING_EVENTS).write.parquet(os.path.join(landing, "b"))
+    cli.main(args)
+    got = read_appended(spark, os.path.join(scratch, "out"), DEDUP_SCHEMA).collect()
+    assert [(r.event_id, r.received_at) for r in got] == [(1, t)]
