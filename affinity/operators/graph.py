@@ -30,6 +30,11 @@ def top_with_counts(counts: DataFrame, k: int) -> DataFrame:
     return rank_top(per_movie, k)
 
 
+def top_item_details(catalogue: DataFrame, top: DataFrame) -> DataFrame:
+    """Catalogue rows of the top movies (a semi join on the k-row ``top`` table)."""
+    return catalogue.join(F.broadcast(top.select("movie_id")), "movie_id", "left_semi")
+
+
 def graph_nodes(top: DataFrame, catalogue: DataFrame) -> DataFrame:
     """(node_index, id, name, group, n_ratings) for top movies with a catalogue row.
 
