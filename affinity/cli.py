@@ -27,8 +27,15 @@ def _graph(spark, a):
     from affinity.plans.ingest import graph_from_lines
     from affinity.sources.files import read_line_files
     if a.input_format == "lines":
-        nodes, links = graph_from_lines(read_line_files(spark, a.ratings),
-                                        read_line_files(spark, a.catalogue), a.k, a.strict)
+        rating_lines = read_line_files(spark, a.ratings)
+        catalogue_lines = read_line_files(spark, a.catalogue)
+        if a.quarantine:
+            from affinity.operators import parsing as P
+            P.invalid_rows(P.parse_rating_lines(rating_lines)).write.mode("overwrite").parquet(
+                os.path.join(a.quarantine, "ratings"))
+            P.invalid_rows(P.parse_movie_lines(catalogue_lines)).write.mode("overwrite").parquet(
+                os.path.join(a.quarantine, "catalogue"))
+        nodes, links = graph_from_lines(rating_lines, catalogue_lines, a.k, a.strict)
     else:
         nodes, links = G.graph_from_events(spark.read.parquet(a.ratings),
                                            spark.read.parquet(a.catalogue), a.k)
@@ -81,6 +88,18 @@ def _stream(spark, a):
      "hourly": SE.hourly_counts}[a.job_name](events, a.out, a.checkpoint)
 
 
+def _dedup(spark, a):
+    from affinity.plans.ratings import store_dedup_events
+    store_dedup_events(spark, a.events, a.out)
+
+
+def _split(spark, a):
+    from affinity.operators.sampling import train_test_split
+    from affinity.plans.modelling import store_split
+    from affinity.schemas import RATING_EVENTS
+    store_split(train_test_split(spark.read.schema(RATING_EVENTS).parquet(a.events), a.seed), a.out)
+
+
 def _ingest(spark, a):
     from affinity.plans.ingest import ingest_files
     ingest_files(spark, a.ratings, a.catalogue, a.out, a.strict)
@@ -166,8 +185,20 @@ def main(argv=None) -> None:
     g.add_argument("--k", type=int, default=50)
     g.add_argument("--input-format", choices=["lines", "events"], default="lines")
     g.add_argument("--strict", action="store_true")
+    g.add_argument("--quarantine", help="folder for invalid raw lines with their reasons")
     g.set_defaults(run=_graph)
 
+    dd = sub.add_parser("dedup", help="store the rating log with each event once")
+    dd.add_argument("--events", required=True)
+    dd.add_argument("--out", required=True)
+    dd.set_defaults(run=_dedup)
+
+    sp = sub.add_parser("split", help="store the seeded train/test split partitioned by side")
+    sp.add_argument("--events", required=True)
+    sp.add_argument("--out", required=True)
+    sp.add_argument("--seed", type=int, default=42)
+    sp.set_defaults(run=_split)
+
     e = sub.add_parser("edges", help="top-k movie table and its co-rating edge table")
     e.add_argument("--events", required=True)
     e.add_argument("--out", required=True)

@@ -61,3 +61,15 @@ def test_stream_job_resumes(spark, scratch):
     cli.main(args)
     got = read_appended(spark, os.path.join(scratch, "out"), DEDUP_SCHEMA).collect()
     assert [(r.event_id, r.received_at) for r in got] == [(1, t)]
+
+
+def test_dedup_and_split_jobs(spark, data_root, scratch):
+    events = os.path.join(data_root, "sf0.001", "rating_events.parquet")
+    cli.main(["dedup", "--events", events, "--out", os.path.join(scratch, "dedup")])
+    dedup = spark.read.parquet(os.path.join(scratch, "dedup"))
+    assert dedup.count() == dedup.select("event_id").distinct().count()
+    cli.main(["split", "--events", events, "--out", os.path.join(scratch, "split")])
+    sides = {r.split for r in spark.read.parquet(os.path.join(scratch, "split")).select("split")
+             .distinct().collect()}
+    assert sides == {"train", "test"}
+    assert {"split=test", "split=train"} <= set(os.listdir(os.path.join(scratch, "split")))
