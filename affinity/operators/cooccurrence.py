@@ -31,6 +31,10 @@ DENSE_MAX_K = 2048
 # Dense chunk: rows x k cells per BLAS product; sparse chunk: pairs per batch.
 DENSE_CHUNK_CELLS = 4_000_000
 SPARSE_CHUNK_PAIRS = 4_000_000
+# A task emits its sparse partial sums and starts afresh past this many
+# distinct pairs, bounding its memory whatever k is; the later groupBy adds
+# the partial rows up.
+SPARSE_FLUSH_KEYS = 8_000_000
 
 
 def _flat_lists(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,11 +46,11 @@ def _flat_lists(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return lengths.astype(np.int64), pos, n
 
 
-def _dense_partials(k: int):
+def _dense_partials(k: int, chunk_cells: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight = np.zeros((k, k), dtype=np.float64)
         users = np.zeros((k, k), dtype=np.float64)
-        chunk_rows = max(1, DENSE_CHUNK_CELLS // k)
+        chunk_rows = max(1, chunk_cells // k)
         for batch in batches:
             lengths, pos, n = _flat_lists(batch)
             starts = np.concatenate([[0], np.cumsum(lengths)])
@@ -86,7 +90,7 @@ def _pairs_of(lengths: np.ndarray, pos: np.ndarray, n: np.ndarray):
     return left, right, pos, n
 
 
-def _sparse_partials(k: int):
+def _sparse_partials(k: int, chunk_pairs: int, flush_keys: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys_acc, w_acc, u_acc = [], [], []
 
@@ -97,31 +101,34 @@ def _sparse_partials(k: int):
 
         for batch in batches:
             lengths, pos, n = _flat_lists(batch)
-            pair_counts = lengths * (lengths - 1) // 2
+            starts = np.concatenate([[0], np.cumsum(lengths)])
+            pairs = np.cumsum(lengths * (lengths - 1) // 2)
             lo = 0
             while lo < len(lengths):
-                hi, budget = lo, 0
-                while hi < len(lengths) and (hi == lo or budget + pair_counts[hi] <= SPARSE_CHUNK_PAIRS):
-                    budget += pair_counts[hi]
-                    hi += 1
-                a, b = int(lengths[:lo].sum()), int(lengths[:hi].sum())
-                left, right, p, c = _pairs_of(lengths[lo:hi], pos[a:b], n[a:b])
+                # Largest run of users from ``lo`` whose pairs fit the budget (at least one user).
+                done = pairs[lo - 1] if lo else 0
+                hi = max(lo + 1, int(np.searchsorted(pairs, done + chunk_pairs, "right")))
+                left, right, p, c = _pairs_of(lengths[lo:hi], pos[starts[lo]:starts[hi]],
+                                              n[starts[lo]:starts[hi]])
                 if len(left):
                     keys = p[left] * k + p[right]
                     keys_acc.append(keys)
                     w_acc.append(c[left] * c[right])
                     u_acc.append(np.ones(len(keys)))
-                    if sum(len(x) for x in keys_acc) > SPARSE_CHUNK_PAIRS:
+                    if sum(len(x) for x in keys_acc) > chunk_pairs:
                         merged = reduce(np.concatenate(keys_acc), np.concatenate(w_acc),
                                         np.concatenate(u_acc))
                         keys_acc, w_acc, u_acc = [merged[0]], [merged[1]], [merged[2]]
+                        if len(merged[0]) > flush_keys:
+                            yield emit(*merged)
+                            keys_acc, w_acc, u_acc = [], [], []
                 lo = hi
         if keys_acc:
-            keys, w, u = reduce(np.concatenate(keys_acc), np.concatenate(w_acc),
-                                np.concatenate(u_acc))
-        else:
-            keys, w, u = np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
-        yield pa.RecordBatch.from_arrays(
+            yield emit(*reduce(np.concatenate(keys_acc), np.concatenate(w_acc),
+                               np.concatenate(u_acc)))
+
+    def emit(keys, w, u) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
             [pa.array((keys // k).astype(np.int32)), pa.array((keys % k).astype(np.int32)),
              pa.array(np.rint(w).astype(np.int64)), pa.array(np.rint(u).astype(np.int64))],
             names=["pos_a", "pos_b", "weight", "n_users"])
@@ -162,7 +169,11 @@ def co_rating_weights(counts: DataFrame, top: DataFrame, k: int) -> DataFrame:
         .agg(F.collect_list(F.struct("pos", "n")).alias("entries"))
         .select(F.col("entries.pos").alias("pos"), F.col("entries.n").alias("n"))
     )
-    fold = _dense_partials(k) if k <= DENSE_MAX_K else _sparse_partials(k)
+    # Budgets are read here, on the driver, and travel with the function.
+    if k <= DENSE_MAX_K:
+        fold = _dense_partials(k, DENSE_CHUNK_CELLS)
+    else:
+        fold = _sparse_partials(k, SPARSE_CHUNK_PAIRS, SPARSE_FLUSH_KEYS)
     partials = lists.mapInArrow(fold, GRAM_SCHEMA)
     summed = partials.groupBy("pos_a", "pos_b").agg(
         F.sum("weight").alias("weight"), F.sum("n_users").alias("n_users"))
