@@ -28,3 +28,16 @@ def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
+
+
+# Largest row bound for which a parameter-bounded table (top-k movies, nodes,
+# cluster centres) is broadcast by hint; beyond it the join is left to
+# adaptive execution, which broadcasts only what it measures as small.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, row_bound: int) -> DataFrame:
+    """Hint a broadcast of ``df`` when it holds at most ``row_bound`` rows by
+    construction and that bound is small enough; otherwise return it unhinted."""
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if row_bound <= MAX_BROADCAST_ROWS else df

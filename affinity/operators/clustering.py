@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affinity.functions.frames import bounded_broadcast
 from affinity.operators.features import distinct_points, valid
 
 
@@ -90,7 +91,7 @@ def cluster_centers(model: KMeansModel, data: DataFrame) -> DataFrame:
         F.col("features"))
     from pyspark.ml.functions import vector_to_array
     labelled = labelled.select("cluster", vector_to_array("features").alias("x"))
-    joined = labelled.join(F.broadcast(centers), "cluster")
+    joined = labelled.join(bounded_broadcast(centers, len(model.clusterCenters())), "cluster")
     sq = F.aggregate(F.zip_with("x", "center", lambda a, b: (a - b) * (a - b)),
                      F.lit(0.0), lambda acc, v: acc + v)
     stats = joined.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.sum(sq).alias("cost"))

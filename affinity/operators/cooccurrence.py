@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from affinity.functions.frames import bounded_broadcast
+
 GRAM_SCHEMA = "pos_a INT, pos_b INT, weight BIGINT, n_users BIGINT"
 
 # Above this many movies the k x k dense accumulator is replaced by sparse
@@ -145,12 +147,12 @@ def movie_positions(top: DataFrame) -> DataFrame:
     )
 
 
-def ratings_of_top_items(ratings: DataFrame, top: DataFrame) -> DataFrame:
+def ratings_of_top_items(ratings: DataFrame, top: DataFrame, k: int) -> DataFrame:
     """Rows of ``ratings`` whose movie is in ``top`` (a left semi join).
 
-    ``top`` holds at most k rows by construction, so it is broadcast.
+    ``top`` holds at most k rows by construction, so it is broadcast when k is small.
     """
-    return ratings.join(F.broadcast(top.select("movie_id")), "movie_id", "left_semi")
+    return ratings.join(bounded_broadcast(top.select("movie_id"), k), "movie_id", "left_semi")
 
 
 def co_rating_weights(counts: DataFrame, top: DataFrame, k: int) -> DataFrame:
@@ -162,7 +164,7 @@ def co_rating_weights(counts: DataFrame, top: DataFrame, k: int) -> DataFrame:
     k entries, so gathering it per user is bounded as well.
     """
     positions = movie_positions(top)
-    small = F.broadcast(positions)
+    small = bounded_broadcast(positions, k)
     lists = (
         counts.join(small, "movie_id")
         .groupBy("user_id")
@@ -180,6 +182,6 @@ def co_rating_weights(counts: DataFrame, top: DataFrame, k: int) -> DataFrame:
     a = positions.select(F.col("pos").alias("pos_a"), F.col("movie_id").alias("movie_a"))
     b = positions.select(F.col("pos").alias("pos_b"), F.col("movie_id").alias("movie_b"))
     return (
-        summed.join(F.broadcast(a), "pos_a").join(F.broadcast(b), "pos_b")
+        summed.join(bounded_broadcast(a, k), "pos_a").join(bounded_broadcast(b, k), "pos_b")
         .select("movie_a", "movie_b", "weight", "n_users")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.fields import primary_genre
+from affinity.functions.frames import bounded_broadcast
 from affinity.operators.cooccurrence import co_rating_weights
 from affinity.operators.ratings import rank_top, user_movie_counts
 
@@ -30,19 +31,19 @@ def top_with_counts(counts: DataFrame, k: int) -> DataFrame:
     return rank_top(per_movie, k)
 
 
-def top_item_details(catalogue: DataFrame, top: DataFrame) -> DataFrame:
+def top_item_details(catalogue: DataFrame, top: DataFrame, k: int) -> DataFrame:
     """Catalogue rows of the top movies (a semi join on the k-row ``top`` table)."""
-    return catalogue.join(F.broadcast(top.select("movie_id")), "movie_id", "left_semi")
+    return catalogue.join(bounded_broadcast(top.select("movie_id"), k), "movie_id", "left_semi")
 
 
-def graph_nodes(top: DataFrame, catalogue: DataFrame) -> DataFrame:
+def graph_nodes(top: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
     """(node_index, id, name, group, n_ratings) for top movies with a catalogue row.
 
     ``catalogue`` is (movie_id, title, genre_flags[, n_versions]); a top movie
     with two catalogue rows, or one row built from conflicting versions, fails
     the job.  The join broadcasts ``top``, which holds at most k rows.
     """
-    rows = catalogue.join(F.broadcast(top.select("movie_id", "n_ratings")), "movie_id")
+    rows = catalogue.join(bounded_broadcast(top.select("movie_id", "n_ratings"), k), "movie_id")
     per_id = Window.partitionBy("movie_id")
     copies = F.count(F.lit(1)).over(per_id)
     if "n_versions" in catalogue.columns:
@@ -61,13 +62,14 @@ def graph_nodes(top: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def graph_links(weights: DataFrame, nodes: DataFrame) -> DataFrame:
+def graph_links(weights: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
     """Links between node positions; fails naming a linked movie that has no node."""
     s = nodes.select(F.col("id").alias("movie_a"), F.col("node_index").alias("source"),
                      F.col("name").alias("source_name"), F.col("group").alias("source_group"))
     t = nodes.select(F.col("id").alias("movie_b"), F.col("node_index").alias("target"),
                      F.col("name").alias("target_name"), F.col("group").alias("target_group"))
-    linked = weights.join(F.broadcast(s), "movie_a", "left").join(F.broadcast(t), "movie_b", "left")
+    linked = weights.join(bounded_broadcast(s, k), "movie_a", "left").join(
+        bounded_broadcast(t, k), "movie_b", "left")
     missing = F.when(F.col("source").isNull(), F.col("movie_a")).otherwise(F.col("movie_b"))
     linked = linked.where(check(
         F.col("source").isNotNull() & F.col("target").isNotNull(),
@@ -100,8 +102,8 @@ def co_rating_graph(counts: DataFrame, catalogue: DataFrame, k: int = 50
     counts = counts.where(F.col("movie_id").isNotNull())
     top = top_with_counts(counts, k)
     weights = co_rating_weights(counts, top, k)
-    nodes = graph_nodes(top, catalogue)
-    return nodes, graph_links(weights, nodes)
+    nodes = graph_nodes(top, catalogue, k)
+    return nodes, graph_links(weights, nodes, k)
 
 
 def graph_from_events(events: DataFrame, movies: DataFrame, k: int = 50

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from affinity.functions.frames import bounded_broadcast
 from affinity.functions.hashing import md5_prefix, md5_unit
 from affinity.operators.ratings import distinct_events
 
@@ -47,7 +48,8 @@ def split_sizes(split: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("movie_id").alias("n_movies"))
     sides = split.sparkSession.createDataFrame([("train",), ("test",)], "split string")
-    return sides.join(F.broadcast(sizes), "split", "left").select(
+    # ``sizes`` has one row per side (two at most).
+    return sides.join(bounded_broadcast(sizes, 2), "split", "left").select(
         "split", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                    for c in ("n", "n_users", "n_movies")])
 
