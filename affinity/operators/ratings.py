@@ -271,3 +271,27 @@ def rating_arrival_lag(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx("lag", 0.99, accuracy).alias("lag_p99"),
         F.max("lag").alias("lag_max"),
     )
+
+
+def delivery_conflicts(events: DataFrame) -> DataFrame:
+    """(event_id, n_deliveries, n_versions, rating_differs, source_differs) for events
+    whose deliveries do not all carry the same payload.
+
+    A data-quality check on the at-least-once log: deliveries of one event
+    should be identical apart from ``received_at``.  Counted in two levels --
+    per (event, payload version), then per event -- so no event's rows are
+    gathered in one place.
+    """
+    payload = ["user_id", "movie_id", "rating", "ts", "source"]
+    versions = events.groupBy("event_id", *payload).agg(F.count(F.lit(1)).alias("n"))
+    per_event = versions.groupBy("event_id").agg(
+        F.sum("n").alias("n_deliveries"),
+        F.count(F.lit(1)).alias("n_versions"),
+        F.count_distinct(F.coalesce(F.col("rating").cast("string"), F.lit("null")))
+        .alias("n_ratings"),
+        F.count_distinct(F.coalesce(F.col("source"), F.lit("\u0000null"))).alias("n_sources"),
+    )
+    return per_event.where(F.col("n_versions") > 1).select(
+        "event_id", "n_deliveries", "n_versions",
+        (F.col("n_ratings") > 1).alias("rating_differs"),
+        (F.col("n_sources") > 1).alias("source_differs"))
