@@ -157,3 +157,23 @@ def movie_neighbors(weights: DataFrame) -> DataFrame:
     return best.select(
         "movie_id", (-F.col("best.neg_other")).alias("neighbor_id"),
         F.col("best.weight").alias("weight"), "n_partners")
+
+
+def genre_co_rating(counts: DataFrame, catalogue: DataFrame, n_genres: int = 19) -> DataFrame:
+    """(genre_a, genre_b, weight, n_users): the co-rating graph at primary-genre level.
+
+    Each catalogued movie maps to its primary genre (-1 when it has none);
+    ``weight`` of genres a < b is the sum over users of their rating counts
+    of a times those of b, and ``n_users`` counts users who rated both.  The
+    catalogue side is one row per movie and left to adaptive execution; the
+    pair weights come from the same Gram fold as the movie graph, over the
+    n_genres + 1 genre ids.
+    """
+    genres = catalogue.select("movie_id", primary_genre(F.col("genre_flags")).alias("genre"))
+    per_genre = counts.join(genres, "movie_id").groupBy("user_id", "genre").agg(
+        F.sum("n").alias("n")).select("user_id", F.col("genre").cast("bigint").alias("movie_id"), "n")
+    spark = counts.sparkSession
+    all_genres = spark.range(-1, n_genres).select(F.col("id").alias("movie_id"))
+    weights = co_rating_weights(per_genre, all_genres, n_genres + 1)
+    return weights.select(F.col("movie_a").cast("int").alias("genre_a"),
+                          F.col("movie_b").cast("int").alias("genre_b"), "weight", "n_users")
