@@ -59,5 +59,6 @@ def materialize(df, name: str, partition_by: str | None = None):
     if partition_by:
         writer = df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
     writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else \
-        spark.read.parquet(path).select(*df.columns)
+    # The declared schema keeps partition columns at their own type rather
+    # than one inferred from folder names.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
