@@ -8,6 +8,7 @@ input is released once the fits are done.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -36,37 +37,50 @@ def clustering_input(points: DataFrame, cols: Sequence[str], key: str = "point_i
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(rows)
 
 
+# Points per task when the number of fit partitions is chosen from the data:
+# each Lloyd iteration is one job, so tiny tasks cost more in scheduling than
+# in arithmetic.
+ROWS_PER_FIT_TASK = 200_000
+
+
 def kmeans_runs(data: DataFrame, k: int = 10, runs: int = 10, seed: int = 42,
                 max_iter: int = 20, partitions: int | None = None,
-                parallel_fits: int = 8, key: str = "point_id") -> KMeansRuns:
+                parallel_fits: int | None = None, key: str = "point_id") -> KMeansRuns:
     """Fit ``runs`` k-means models with seeds seed, seed+1, ...; mark the cheapest.
 
     ``data`` must carry a ``features`` vector column.  Ties in cost go to the
-    lower run number.  The points are hash-partitioned on ``key`` into
-    ``partitions`` tasks (default: the session's parallelism), so seeding
-    does not depend on how the input files happened to be split.
+    lower run number.  The points are hash-partitioned on ``key`` (so seeding
+    does not depend on how the input files were split) and cached; unless
+    ``partitions`` is given, the cached partitions are then coalesced to
+    about one per ``ROWS_PER_FIT_TASK`` points, never more than the
+    session's parallelism.  Restarts are independent jobs submitted
+    concurrently (``parallel_fits``, default all of them up to 16).
     """
-    n = partitions or data.sparkSession.sparkContext.defaultParallelism
-    data = data.repartition(n, key).persist()
-
-    def fit(run: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed + run, maxIter=max_iter,
-                      featuresCol="features", predictionCol="cluster").fit(data)
+    spark = data.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    cached = data.repartition(n, key).persist()
 
     try:
-        data.count()
-        # Restarts are independent jobs; submitting a few at once keeps the
-        # cluster busy when one fit's tasks cannot fill it.
-        with ThreadPoolExecutor(max_workers=max(1, min(runs, parallel_fits))) as pool:
+        rows = cached.count()
+        fit_data = cached
+        if partitions is None:
+            wanted = max(1, min(n, math.ceil(rows / ROWS_PER_FIT_TASK)))
+            if wanted < n:
+                fit_data = cached.coalesce(wanted)
+
+        def fit(run: int) -> KMeansModel:
+            return KMeans(k=k, seed=seed + run, maxIter=max_iter,
+                          featuresCol="features", predictionCol="cluster").fit(fit_data)
+
+        with ThreadPoolExecutor(max_workers=max(1, min(runs, parallel_fits or 16))) as pool:
             models = list(pool.map(fit, range(runs)))
-        rows = [(run, seed + run, int(m.summary.numIter), float(m.summary.trainingCost))
-                for run, m in enumerate(models)]
+        rows_out = [(run, seed + run, int(m.summary.numIter), float(m.summary.trainingCost))
+                    for run, m in enumerate(models)]
     finally:
-        data.unpersist()
-    best = min(range(runs), key=lambda r: (rows[r][3], r))
-    spark = data.sparkSession
+        cached.unpersist()
+    best = min(range(runs), key=lambda r: (rows_out[r][3], r))
     report = spark.createDataFrame(
-        [(r, s, it, cost, r == best) for r, s, it, cost in rows],
+        [(r, s, it, cost, r == best) for r, s, it, cost in rows_out],
         "run int, seed bigint, iterations int, cost double, is_best boolean")
     return KMeansRuns(models, report, best)
 
