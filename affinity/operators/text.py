@@ -38,21 +38,14 @@ def skip_pattern_list(patterns: DataFrame) -> list[str]:
 
 
 def validate_patterns(spark, patterns: Sequence[str]) -> None:
-    """Compile every pattern with the engine's regex library; fail naming a bad one."""
-    if not patterns:
-        return
-    probe = spark.range(1).select(*[
-        F.regexp_replace(F.lit("probe"), F.lit(p), F.lit("")).alias(f"p{i}")
-        for i, p in enumerate(patterns)])
-    try:
-        probe.collect()
-    except Exception:
-        for p in patterns:
-            try:
-                spark.range(1).select(F.regexp_replace(F.lit("probe"), F.lit(p), F.lit(""))).collect()
-            except Exception as err:
-                raise ValueError(f"invalid skip pattern {p!r}") from err
-        raise
+    """Compile every pattern with ``java.util.regex.Pattern`` -- the engine behind
+    ``regexp_replace`` -- on the driver's JVM; fail naming the first bad one."""
+    compile_pattern = spark.sparkContext._jvm.java.util.regex.Pattern.compile
+    for p in patterns:
+        try:
+            compile_pattern(p)
+        except Exception as err:
+            raise ValueError(f"invalid skip pattern {p!r}") from err
 
 
 def normalized_tokens(lines: DataFrame, patterns: Sequence[str], case_sensitive: bool = False,
