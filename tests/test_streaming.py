@@ -7,6 +7,8 @@ that a redelivery drops.
 import datetime as dt
 import os
 
+import pytest
+
 
 from affinity.operators import catalogue as CAT
 from affinity.operators import ratings as R
@@ -216,3 +218,38 @@ def test_arrival_lag_against_brute_force(spark):
         assert r.n_events == len(lags) and r.lag_max == max(lags)
         assert r.n_over_24h == sum(lag > 86400 for lag in lags)
         assert r.lag_p50 in lags
+
+
+@pytest.mark.parametrize("job", ["dedup", "counts"])
+def test_replayed_batch_does_not_duplicate(spark, scratch, job):
+    """A crash after a batch wrote its output but before it committed replays the batch."""
+    landing = os.path.join(scratch, "landing")
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    for i, rows in enumerate(BATCHES):
+        land(spark, landing, rows, i)
+    run = SE.dedup_events if job == "dedup" else SE.movie_counts
+
+    def start():
+        stream = spark.readStream.schema(RATING_EVENTS).option("maxFilesPerTrigger", 1).parquet(
+            landing + "/*")
+        run(stream, out, cp)
+
+    def result():
+        if job == "dedup":
+            from affinity.sources.stored import read_appended
+            return normalized(read_appended(spark, out, SE.DEDUP_SCHEMA).collect())
+        return normalized(SE.read_movie_counts(spark, out).collect())
+
+    start()
+    expected = result()
+    commits = sorted(int(n) for n in os.listdir(os.path.join(cp, "commits")) if n.isdigit())
+    # Remove the marker this test's own run wrote for its last batch, with its
+    # checksum file (a simulated crash between the sink write and the commit).
+    last = str(commits[-1])
+    for name in (last, f".{last}.crc"):
+        path = os.path.join(cp, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    start()
+    assert sorted(int(n) for n in os.listdir(os.path.join(cp, "commits")) if n.isdigit()) == commits
+    assert result() == expected
