@@ -220,14 +220,14 @@ def test_arrival_lag_against_brute_force(spark):
         assert r.lag_p50 in lags
 
 
-@pytest.mark.parametrize("job", ["dedup", "counts"])
+@pytest.mark.parametrize("job", ["dedup", "counts", "hourly"])
 def test_replayed_batch_does_not_duplicate(spark, scratch, job):
     """A crash after a batch wrote its output but before it committed replays the batch."""
     landing = os.path.join(scratch, "landing")
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
     for i, rows in enumerate(BATCHES):
         land(spark, landing, rows, i)
-    run = SE.dedup_events if job == "dedup" else SE.movie_counts
+    run = {"dedup": SE.dedup_events, "counts": SE.movie_counts, "hourly": SE.hourly_counts}[job]
 
     def start():
         stream = spark.readStream.schema(RATING_EVENTS).option("maxFilesPerTrigger", 1).parquet(
@@ -235,9 +235,12 @@ def test_replayed_batch_does_not_duplicate(spark, scratch, job):
         run(stream, out, cp)
 
     def result():
+        from affinity.sources.stored import read_appended
         if job == "dedup":
-            from affinity.sources.stored import read_appended
             return normalized(read_appended(spark, out, SE.DEDUP_SCHEMA).collect())
+        if job == "hourly":
+            closed = spark.read.parquet(os.path.join(out, "final")).drop("batch_id").collect()
+            return normalized(SE.read_hourly_counts(spark, out).collect()) + normalized(closed)
         return normalized(SE.read_movie_counts(spark, out).collect())
 
     start()
