@@ -53,7 +53,10 @@ def event_updates(stream: DataFrame) -> DataFrame:
     """Per touched event: its first delivery, latest arrival and whether it is new.
 
     ``current_timestamp`` is the micro-batch time (kept in the offset log, so
-    a replayed batch sees the same value).
+    a replayed batch sees the same value).  Consecutive micro-batches start
+    at different milliseconds (each writes its offset log and runs a job
+    first), so an event is new in a batch exactly when its first and last
+    sightings both carry that batch's time.
     """
     seen = stream.withColumn("seen_at", F.current_timestamp())
     agg = seen.groupBy("event_id").agg(
