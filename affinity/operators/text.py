@@ -32,7 +32,7 @@ def skip_pattern_list(patterns: DataFrame) -> list[str]:
     if len(distinct) > MAX_SKIP_PATTERNS:
         raise ValueError(f"more than {MAX_SKIP_PATTERNS} skip patterns")
     values = [row["pattern"] for row in distinct if row["pattern"] is not None]
-    ordered = sorted(values, key=lambda p: [ord(c) for c in p])
+    ordered = sorted(values)  # Python orders strings by code point
     validate_patterns(patterns.sparkSession, ordered)
     return ordered
 
