@@ -252,7 +252,7 @@ def rating_arrival_lag(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """(source, n_events, n_over_1h, n_over_24h, lag_p50, lag_p99, lag_max) per client.
 
     The lag of an event is the time from its event time (``ts``) to its first
-    delivery, in seconds.  It shows how much lateness a streaming count must
+    delivery, in whole seconds (fractions truncated).  It shows how much lateness a streaming count must
     allow for each client.  Percentiles are Greenwald-Khanna estimates with
     rank error at most n / ``accuracy``; counts and the maximum are exact.
     """

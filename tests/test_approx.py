@@ -59,3 +59,25 @@ def test_quantiles_within_rank_error(spark, data_dir):
         assert lo < hi, "value must be one of the valid values"
         target = r.q * len(values)
         assert lo - 0.01 * len(values) <= target <= hi + 0.01 * len(values)
+
+
+def test_arrival_lag_profile(spark, data_dir):
+    import bisect
+    rows = exact(data_dir, """
+        WITH f AS (SELECT event_id, first(source ORDER BY received_at) AS source, any_value(ts) AS ts,
+                          min(received_at) AS received_at FROM EVENTS GROUP BY event_id)
+        SELECT source, CAST(floor(epoch(received_at)) AS BIGINT) - ts AS lag FROM f""")
+    by_source = {}
+    for source, lag in rows:
+        by_source.setdefault(source, []).append(lag)
+    got = {r.source: r for r in ratings.rating_arrival_lag(spark, data_dir).collect()}
+    assert set(got) == set(by_source)
+    for source, lags in by_source.items():
+        lags.sort()
+        r = got[source]
+        assert (r.n_events, r.lag_max) == (len(lags), lags[-1])
+        assert r.n_over_1h == sum(v > 3600 for v in lags)
+        assert r.n_over_24h == sum(v > 86400 for v in lags)
+        for q, value in ((0.5, r.lag_p50), (0.99, r.lag_p99)):
+            lo, hi = bisect.bisect_left(lags, value), bisect.bisect_right(lags, value)
+            assert lo < hi and lo - 0.01 * len(lags) <= q * len(lags) <= hi + 0.01 * len(lags)
