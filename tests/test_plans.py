@@ -56,3 +56,20 @@ def test_filter_reaches_the_scan(spark, data_dir, capsys):
     df = tables.rating_events(spark, data_dir).where(F.col("movie_id") == 7).select("event_id")
     text_plan = plan(df, capsys)
     assert "PushedFilters: [IsNotNull(movie_id), EqualTo(movie_id,7)]" in text_plan
+
+
+def test_graph_scans_the_log_once(spark, data_dir, capsys):
+    """Both uses of the (user, movie) counts share one shuffle after adaptive re-planning."""
+    df = graph.co_rating_graph(spark, data_dir)
+    df.collect()
+    text_plan = plan(df, capsys)
+    final = text_plan.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet ") == 2  # the events and the catalogue
+    assert "ReusedExchange" in final
+
+
+def test_parsers_split_each_line_at_most_twice(spark, data_dir):
+    from affinity.operators import parsing as P
+    for parsed in (ingest.load_rating_lines(spark, data_dir), ingest.load_movie_lines(spark, data_dir)):
+        optimized = P.valid_rows(parsed)._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("split(") <= 2
