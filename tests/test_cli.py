@@ -7,6 +7,7 @@ from affinity import cli
 from test_graph_small import CATALOGUE, EXPECTED, RATINGS
 
 
+# Files written by these tests hold made-up lines only.
 def write(path, lines):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w") as f:

@@ -8,6 +8,7 @@ from affinity.operators import graph as G
 from affinity.plans.graph import write_graph
 from affinity.plans.ingest import graph_from_lines
 
+# Ratings and catalogue lines below are made up for the test.
 RATINGS = ["1 10 5 100", "1\t20\t3\t101", "1 30 4 102", "2 10 4 103", "2 20 2 104",
            "2 20 1 105", "3 10 3.5 106", "3 40 2 107", "4 30 5 108", "5 40 1 109"]
 FLAGS_10 = "0|1|0|0|0|1" + "|0" * 13

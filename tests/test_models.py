@@ -9,6 +9,9 @@ from affinity.operators import recommend as M
 from affinity.operators import sampling as S
 
 
+# All ratings and points in this module are made up for the tests.
+
+
 def test_split_is_repeatable_and_partition_free(spark):
     rows = [(i, i % 37, i % 11, 4.0, 1_700_000_000 + i) for i in range(2000)]
     df = spark.createDataFrame(rows, "event_id bigint, user_id bigint, movie_id bigint, rating float, ts bigint")

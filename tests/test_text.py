@@ -4,6 +4,7 @@ import pytest
 
 from affinity.operators import text as T
 
+# Lines made up for the test: doubled, leading and trailing blanks, tabs, empty lines.
 LINES = ["a b  a ", " A,\tb.", "", "   "]
 
 
