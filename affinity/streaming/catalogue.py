@@ -28,11 +28,12 @@ STATE_SCHEMA = T.StructType(
 def apply_change_stream(changes: DataFrame, movies: DataFrame, out_dir: str, checkpoint: str):
     """Merge each micro-batch of ``changes`` into the stored catalogue state."""
     initial = catalogue_state(movies)
+    written: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = V.read_before(spark, out_dir, batch_id, STATE_SCHEMA, initial)
-        V.write_version(merge_changes(prev, batch), out_dir, batch_id)
+        V.write_version(merge_changes(prev, batch), out_dir, batch_id, written)
 
     writer = changes.writeStream.foreachBatch(handle)
     return run_available(writer, checkpoint)

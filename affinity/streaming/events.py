@@ -90,6 +90,8 @@ def dedup_events(stream: DataFrame, out_dir: str, checkpoint: str):
 
 def movie_counts(stream: DataFrame, out_dir: str, checkpoint: str):
     """Keep (movie_id, n_ratings, last_received_at) current in a versioned table."""
+    written: list[int] = []
+
     def handle(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         delta = updates.groupBy(F.col("first.movie_id").alias("movie_id")).agg(
@@ -100,7 +102,7 @@ def movie_counts(stream: DataFrame, out_dir: str, checkpoint: str):
             "movie_id",
             (F.coalesce("n_ratings", F.lit(0)) + F.coalesce("n_new", F.lit(0))).alias("n_ratings"),
             F.greatest("last_received_at", "last").alias("last_received_at"))
-        V.write_version(merged, out_dir, batch_id)
+        V.write_version(merged, out_dir, batch_id, written)
     return _start(stream, handle, checkpoint)
 
 

@@ -27,13 +27,14 @@ COUNTS_SCHEMA = T.StructType([
 def word_counts(lines: DataFrame, patterns: Sequence[str], out_dir: str, checkpoint: str):
     use_rocksdb_state(lines.sparkSession)
     totals = count_words(normalized_tokens(lines, patterns))
+    written: list[int] = []
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         prev = V.read_before(spark, out_dir, batch_id, COUNTS_SCHEMA)
         merged = prev.join(updates.select("word"), "word", "left_anti").unionByName(
             updates.select("word", F.col("n").cast("bigint")))
-        V.write_version(merged, out_dir, batch_id)
+        V.write_version(merged, out_dir, batch_id, written)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(handle)
     return run_available(writer, checkpoint)

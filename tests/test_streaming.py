@@ -256,3 +256,12 @@ def test_replayed_batch_does_not_duplicate(spark, scratch, job):
     start()
     assert sorted(int(n) for n in os.listdir(os.path.join(cp, "commits")) if n.isdigit()) == commits
     assert result() == expected
+
+
+def test_a_run_keeps_only_its_two_newest_versions(spark, scratch):
+    out = run_in_two_parts(spark, scratch, SE.movie_counts)
+    versions = sorted(n for n in os.listdir(out) if n.startswith("v="))
+    # Each of the two runs removes its own older versions and leaves the rest alone.
+    assert 2 <= len(versions) <= 4
+    got = {r.movie_id: r.n_ratings for r in SE.read_movie_counts(spark, out).collect()}
+    assert got == {7: 3, 8: 2, 9: 1}
