@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import bpe_codec, quality_rules, token_counts, token_store
+from affinity.llm import (
+    bpe_codec, importance, mixing, quality_rules, token_counts, token_store, topk_search,
+)
 from affinity.session import checkpoint_dir
 
 
@@ -62,3 +64,28 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "token_ids")
     return bpe_codec.decode(encoded, path).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` vectors with the highest inner product for every fiftieth vector."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return topk_search.search(vectors.where("vec_id % 50 = 0"), vectors, k)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from each document."""
+    docs = read(spark, data_dir, "documents")
+    taken = mixing.copies(docs, weights=(3, 1, 2), total_share=1.5, cap=2.0)
+    return taken.select(F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target",
+                        (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn by their likeness to those labelled good.
+
+    The share kept is that of good documents among the labelled ones.
+    """
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read(spark, data_dir, "labels")
+    share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
+    return importance.resample(docs, labels.where("quality = 1"), share)
