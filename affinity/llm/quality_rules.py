@@ -135,8 +135,11 @@ def clean(docs: DataFrame, text: str = "text", n_chars: str | None = None,
 
     ``n_chars`` names a column that holds the text's length, to be kept true.
     """
-    judged = measure(docs, text, max_loss).where("kept")
+    judged = measure(docs, text, max_loss)
     new = {text: F.col("clean_text")}
     if n_chars:
         new[n_chars] = F.length("clean_text").cast(docs.schema[n_chars].dataType)
-    return judged.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    row = F.struct(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    # A filter on ``kept`` would be pushed below the steps of ``measure`` and work
+    # them out anew for every word; exploding no row or one keeps it above them.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array(row))).alias("row")).select("row.*")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.llm import (
-    bpe_codec, importance, mixing, quality_rules, token_counts, token_store, topk_search,
+    bpe_codec, importance, mixing, near_duplicates, personal_data, quality_rules, token_counts,
+    token_store, topk_search,
 )
 from affinity.session import checkpoint_dir
 
@@ -89,3 +90,25 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read(spark, data_dir, "labels")
     share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
     return importance.resample(docs, labels.where("quality = 1"), share)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to, named by its smallest id."""
+    return near_duplicates.classes(read(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and credentials in every document: counts by kind, and all spans."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find(docs, personal_data.train(docs))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
+    return found.select("doc_id", *map(count, personal_data.BASE_KINDS), F.sha2(joined(base), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
