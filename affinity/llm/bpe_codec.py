@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.llm.pieces import PieceEncoder
+from affinity.llm.pieces import Memory, PieceEncoder
 
 WINDOW = 8                      # bytes under the rolling hash
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -36,7 +36,7 @@ class ChunkCodec:
         self.pieces = PieceEncoder(path)
         self.tokenizer = self.pieces.tokenizer
         self.longest = longest
-        self.chunks: dict[bytes, bytes] = {}
+        self.chunks = Memory(lambda chunk: self.pieces.raw(chunk.decode()), MAX_CACHED)
 
     def cuts(self, data: bytes) -> tuple[list[int], set[int]]:
         """Ascending cut offsets, and those among them whose joins need repair."""
@@ -78,13 +78,7 @@ class ChunkCodec:
                 out.append(self._repaired([data[a:b].decode() for a, b in
                                            zip(edges[k:last], edges[k + 1:last + 1])]))
             else:
-                chunk = data[edges[k]:edges[last]]
-                raw = known.get(chunk)
-                if raw is None:
-                    if len(known) > MAX_CACHED:
-                        known.clear()
-                    raw = known[chunk] = self.pieces.raw(chunk.decode())
-                out.append(raw)
+                out.append(known[data[edges[k]:edges[last]]])
             k = last
         return np.frombuffer(b"".join(out), self.pieces.dtype)
 

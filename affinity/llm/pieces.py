@@ -1,30 +1,66 @@
 """Token ids of texts, with every distinct piece of text encoded only once.
 
-A text is cut before each space that follows a visible character.  Tokenizers
-that split on white space before merging never join characters across such a
-place, so the ids of a text are the ids of its pieces in a row.  Frequent
-pieces then cost a dictionary lookup and only new ones reach the tokenizer.
+A text is cut before each space or line feed that follows a visible character.
+Tokenizers that split on white space before merging never join characters
+across such a place, so the ids of a text are the ids of its pieces in a row.
+Frequent pieces then cost a dictionary lookup and only new ones reach the
+tokenizer.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
 # A space after white space cannot be cut off: the run belongs together.
-_IRREGULAR = re.compile(r"\s ")
-_CUT = re.compile(r" (?<=\S )")
+_IRREGULAR = re.compile(r"\s[ \n]")
+_CUT = re.compile(r" (?<=\S )(?!\n)")
 
 MAX_CACHED = 400_000
 # New pieces are encoded in runs of about this many, bounding one call's memory.
-RUN = 20_000
+RUN = 2_000
 
 
 def cut(text: str) -> list[str]:
-    """The pieces of ``text``; all but the first have lost their leading space."""
-    return _CUT.split(text) if _IRREGULAR.search(text) else text.split(" ")
+    """The pieces of ``text``; ``spelled`` gives back the text of all but the first."""
+    if _IRREGULAR.search(text):
+        return _CUT.split(text)
+    return text.replace("\n", " \n").split(" ")
+
+
+def spelled(piece: str) -> str:
+    """A piece with the space that ``cut`` took from it."""
+    return piece if piece[:1] == "\n" else " " + piece
+
+
+def stem(piece: str) -> str:
+    """A piece without a full stop or comma that tokenizers treat as a word of its own."""
+    plain = piece[-1:] in (".", ",") and piece[-2:-1].isascii() and piece[-2:-1].isalnum()
+    return piece[:-1] if plain else piece
+
+
+class Memory(dict):
+    """Remembers ``compute(key)`` for the keys used most recently.
+
+    A full memory becomes the older of two generations.  Keys still in use are
+    taken over from it; the others go with the next change.
+    """
+
+    def __init__(self, compute: Callable, limit: int = MAX_CACHED):
+        self.compute, self.limit, self.older = compute, limit, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        self[key] = value
+        if len(self) > self.limit:
+            self.older = dict(self)
+            self.clear()
+        return value
 
 
 class PieceEncoder:
@@ -38,36 +74,31 @@ class PieceEncoder:
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self.cache: dict[str, bytes] = {}
+        self.cache = Memory(self._piece)
+        self.heads = Memory(self._encode, MAX_CACHED // 8)
 
     def raw(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian integers of ``dtype``."""
         first, *rest = cut(text)
-        if " " in first:  # leading white space: the first piece is no plain word
-            head = self._encode(first)
-        else:
-            head = self.cache.get("\0" + first)
-            if head is None:
-                head = self.cache["\0" + first] = self._encode(first)
         cache = self.cache
-        try:
-            return head + b"".join([cache[p] for p in rest])
-        except KeyError:
-            if len(cache) > MAX_CACHED:
-                cache.clear()
-            self._learn(list({p for p in rest if p not in cache}))
-            return head + b"".join([cache[p] for p in rest])
+        return self.heads[first] + b"".join([cache[p] for p in rest])
+
+    def _piece(self, piece: str) -> bytes:
+        short = stem(piece)
+        if short is piece:
+            return self._encode(spelled(piece))
+        return self.cache[short] + self.heads[piece[-1]]
 
     def ids(self, text: str) -> np.ndarray:
         return np.frombuffer(self.raw(text), self.dtype)
 
     def learn(self, texts: list[str]) -> None:
-        """Encode the new pieces of many texts in few calls."""
-        if len(self.cache) > MAX_CACHED:
-            self.cache.clear()
+        """Encode the new pieces of many texts in few calls, ahead of ``raw``."""
         new: set[str] = set()
         for text in texts:
-            new.update([p for p in cut(text)[1:] if p not in self.cache])
+            cache = self.cache
+            unknown = [stem(p) for p in cut(text)[1:] if p not in cache and p not in cache.older]
+            new.update([p for p in unknown if p not in cache and p not in cache.older])
             if len(new) > RUN:
                 self._learn(list(new))
                 new.clear()
@@ -79,20 +110,17 @@ class PieceEncoder:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces together, parted by a special token, which nothing merges with."""
+        if not self.special:
+            return
         plain = [p for p in pieces if not any(s in p for s in self.special)]
-        if self.special:
-            mark, mark_id = next(iter(self.special.items()))
-            for k in range(0, len(plain), RUN):
-                run = plain[k:k + RUN]
-                ids = np.array(self.tokenizer.encode(
-                    mark.join([" " + p for p in run]), add_special_tokens=False).ids, self.dtype)
-                ends = np.flatnonzero(ids == mark_id) * self.dtype.itemsize
-                raw = ids.tobytes()
-                starts = [0, *(ends + self.dtype.itemsize).tolist()]
-                self.cache.update(zip(run, map(raw.__getitem__, map(
-                    slice, starts, [*ends.tolist(), len(raw)]))))
-        for p in pieces if not self.special else set(pieces).difference(plain):
-            self.cache[p] = self._encode(" " + p)
+        mark, mark_id = next(iter(self.special.items()))
+        ids = np.array(self.tokenizer.encode(
+            mark.join(map(spelled, plain)), add_special_tokens=False).ids, self.dtype)
+        ends = np.flatnonzero(ids == mark_id) * self.dtype.itemsize
+        raw = ids.tobytes()
+        starts = [0, *(ends + self.dtype.itemsize).tolist()]
+        self.cache.update(zip(plain, map(raw.__getitem__, map(
+            slice, starts, [*ends.tolist(), len(raw)]))))
 
 
 @lru_cache(maxsize=2)

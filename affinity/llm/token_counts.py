@@ -18,9 +18,8 @@ from heapq import heapify, heappop, heappush
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.llm.pieces import cut
+from affinity.llm.pieces import Memory, cut, spelled
 
-MAX_CACHED = 500_000
 
 
 class PairMerger:
@@ -30,7 +29,7 @@ class PairMerger:
         from tokenizers import Tokenizer
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self.vocab = vocab = spec["model"]["vocab"]
+        vocab = spec["model"]["vocab"]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         # (left id, right id) in one integer -> (rank, merged id)
         self.ranks = {vocab[a] << 32 | vocab[b]: (rank, vocab[a + b])
@@ -39,8 +38,8 @@ class PairMerger:
         self.words = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
         special = [re.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = re.compile("|".join(special)) if special else None
-        self.word_counts: dict[str, int] = {}
-        self.piece_counts: dict[str, int] = {}
+        self.word_counts = Memory(lambda word: self.merged([vocab[c] for c in word]))
+        self.piece_counts = Memory(lambda piece: self._count_piece(spelled(piece)))
 
     def merged(self, symbols: list[int]) -> int:
         """Symbols left when no adjacent pair can merge any more."""
@@ -72,15 +71,8 @@ class PairMerger:
         return left
 
     def _count_words(self, text: str) -> int:
-        total, known = 0, self.word_counts
-        for word, _ in self.words(text):
-            n = known.get(word)
-            if n is None:
-                if len(known) > MAX_CACHED:
-                    known.clear()
-                n = known[word] = self.merged([self.vocab[c] for c in word])
-            total += n
-        return total
+        counts = self.word_counts
+        return sum([counts[word] for word, _ in self.words(text)])
 
     def _count_piece(self, piece: str) -> int:
         """Tokens of a piece; strings of special tokens inside it are one token each."""
@@ -91,16 +83,8 @@ class PairMerger:
 
     def count(self, text: str) -> int:
         first, *rest = cut(text)
-        known = self.piece_counts
-        if len(known) > MAX_CACHED:
-            known.clear()
-        total = self._count_piece(first)
-        for piece in rest:
-            n = known.get(piece)
-            if n is None:
-                n = known[piece] = self._count_piece(" " + piece)
-            total += n
-        return total
+        counts = self.piece_counts
+        return self._count_piece(first) + sum([counts[piece] for piece in rest])
 
 
 @lru_cache(maxsize=2)
