@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.llm import (
-    bpe_codec, importance, mixing, near_duplicates, personal_data, quality_rules, token_counts,
-    token_store, topk_search,
+    bpe_codec, importance, mixing, near_duplicates, personal_data, quality_rules, repeats,
+    token_counts, token_store, topk_search,
 )
 from affinity.session import checkpoint_dir
 
@@ -112,3 +112,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
     return found.select("doc_id", *map(count, personal_data.BASE_KINDS), F.sha2(joined(base), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has."""
+    return repeats.removals(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
