@@ -220,12 +220,17 @@ def removals(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFra
 
     def find_shared(group):
         import pandas as pd
-        h, n = np.unique(np.frombuffer(b"".join(group["hashes"]), np.uint64), return_counts=True)
-        several = np.frombuffer(b"".join(group["several"]), np.uint64)
-        h = np.union1d(h[n > 1], several)
-        found = [np.frombuffer(own, np.uint64) for own in group["hashes"]]
+        own = np.frombuffer(b"".join(group["hashes"]), np.uint64)
+        order = np.argsort(own)
+        first = np.flatnonzero(np.diff(own[order], prepend=np.uint64(0)))
+        often = np.diff(np.append(first, len(own))) > 1
+        several = np.unique(np.frombuffer(b"".join(group["several"]), np.uint64))
+        often[np.searchsorted(own[order[first]], several)] = True
+        found = np.zeros(len(own), bool)
+        found[order] = np.repeat(often, np.diff(np.append(first, len(own))))
+        cuts = np.cumsum([len(h) // 8 for h in group["hashes"]])[:-1]
         return pd.DataFrame({"block": group["block"], "shared": [
-            own[np.isin(own, h)].tobytes() for own in found]})
+            h[f].tobytes() for h, f in zip(np.split(own, cuts), np.split(found, cuts))]})
 
     sent = blocks.select("block", "ids", "lengths", "data").mapInArrow(
         send_anchors, "bucket bigint, block bigint, hashes binary, several binary")
