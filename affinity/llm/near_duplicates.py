@@ -14,9 +14,10 @@ registers are most likely filled, and further for documents where they are not.
 Links: documents that agree on a band of registers share a bucket.  Comparing
 all members of a bucket would grow with its square, and classes do not need it:
 each member is compared with a few pivots, and only buckets that still hold
-several classes have the members outside the largest one compared with all
-others.  Two documents at the threshold share no bucket with probability
-below 0.0001.
+several classes have the members outside the largest one compared with the
+others.  Pairs that agree on under ``MIN_AGREEMENT`` of all registers, five
+deviations below what the threshold gives, are left out of that.  Two documents
+at the threshold share no bucket with probability below 0.0001.
 
 Rows that share an id count as one document.  Null ids form no class.  Texts
 without words (null, empty, blank) are alone in their class, even when equal.
@@ -38,6 +39,7 @@ THRESHOLD = 0.8
 BANDS, ROWS = 24, 5
 PIVOTS = 3
 REGISTERS = BANDS * ROWS
+MIN_AGREEMENT = 0.6
 
 
 def shingles(texts: list[str | None], n: int = SHINGLE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -110,6 +112,11 @@ def band_keys(times: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def register_marks(times: np.ndarray) -> np.ndarray:
+    """15 bits of each register, enough to tell whether two registers agree."""
+    return (mix(np.ascontiguousarray(times).view(np.uint64)) >> np.uint64(49)).astype(np.int16)
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Weighted Jaccard index of two bags of hashes."""
     ka, na = np.unique(a, return_counts=True)
@@ -120,21 +127,25 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """``(id, copy, bands)`` of every text with words; ``copy`` names its exact text."""
+    """``(id, copy, bands, marks)`` of every text with words; ``copy`` names its exact text."""
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
         for batch in batches:
             for first, grams, sizes in shingles(batch.column(2).to_pylist()):
                 some = np.flatnonzero(sizes)
-                keys = band_keys(signatures(grams, sizes)[some])
+                times = signatures(grams, sizes)[some]
                 rows = pa.array(some + first)
+
+                def lists(values):
+                    ends = np.arange(len(some) + 1, dtype=np.int32) * values.shape[1]
+                    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel()))
+
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(rows), batch.column(1).take(rows), pa.ListArray.from_arrays(
-                        pa.array(np.arange(len(some) + 1, dtype=np.int32) * BANDS),
-                        pa.array(keys.ravel()))], names=["id", "copy", "bands"])
+                    batch.column(0).take(rows), batch.column(1).take(rows), lists(band_keys(times)),
+                    lists(register_marks(times))], names=["id", "copy", "bands", "marks"])
 
     return docs.select("id", F.md5("text").alias("copy"), "text").mapInArrow(
-        run, "id bigint, copy string, bands array<bigint>")
+        run, "id bigint, copy string, bands array<bigint>, marks array<smallint>")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -209,9 +220,14 @@ def classes(docs: DataFrame, id: str = "doc_id", text: str = "text",
     main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "label"))["label"].alias("main"),
                                        F.count("*").alias("k")).where("k > 1").drop("k")
     split = materialize(split.join(main, "bucket"), "split-buckets")
-    others = split.where("label <> main").select("bucket", F.col("id").alias("a"), F.col("label").alias("la"))
-    rest = others.join(split.select("bucket", F.col("id").alias("b"), F.col("label").alias("lb")),
-                       "bucket").where("la <> lb").select("a", "b")
+    marked = split.join(signed.groupBy("id").agg(F.min("marks").alias("marks")), "id")
+    others = marked.where("label <> main").select("bucket", F.col("id").alias("a"), F.col("label").alias("la"),
+                                                  F.col("marks").alias("ma"))
+    rest = marked.select(F.col("bucket").alias("same"), F.col("id").alias("b"), F.col("label").alias("lb"),
+                         F.col("marks").alias("mb"))
+    agreeing = F.size(F.filter(F.zip_with("ma", "mb", lambda x, y: x == y), lambda same: same))
+    rest = others.join(rest, (F.col("bucket") == F.col("same")) & (F.col("la") != F.col("lb"))
+                       & (agreeing >= int(MIN_AGREEMENT * REGISTERS))).select("a", "b")
     late = _verified(ordered(rest).join(ordered(pairs), ["a", "b"], "left_anti"), texts, threshold)
     labels = components(links.union(late).union(equal))
     return _labelled(rows.select("id"), labels).select(F.col("id").alias(id), F.col("label").alias("class_id"))
