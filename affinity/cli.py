@@ -259,7 +259,7 @@ def main(argv=None) -> None:
     k.add_argument("--run-id", required=True)
     k.add_argument("--k", type=int, default=10)
     k.add_argument("--runs", type=int, default=10)
-    k.add_argument("--partitions", type=int)
+    k.add_argument("--partitions", type=int, default=16)
     k.add_argument("--seed", type=int, default=42)
     k.add_argument("--columns")
     k.set_defaults(run=_kmeans)

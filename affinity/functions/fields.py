@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"   # space, tab, LF, VT, FF, CR
 PIPE = r"\|"
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# ``\z`` is the very end; ``$`` would let a final line terminator pass.
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def split_fields(line: Column, delimiter_regex: str) -> Column:
-    """Split ``line`` on ``delimiter_regex`` dropping trailing empty fields."""
-    trimmed = F.regexp_replace(line, f"(?:{delimiter_regex})+\\z", "")
+    """Split ``line`` on ``delimiter_regex`` dropping trailing empty fields.
+
+    The delimiter is one character or class, or a run of it.
+    """
+    # Looking back for a delimiter tries each run once, not from each character.
+    one = delimiter_regex.removesuffix("+")
+    trimmed = F.regexp_replace(line, f"(?<!{one}){one}++\\z", "")
     return once(trimmed, lambda t: (
         F.when(line == "", F.array(F.lit("")))
         .when(t == "", F.array().cast("array<string>"))

@@ -20,14 +20,14 @@ def fold_case(line: Column, case_sensitive: bool = True) -> Column:
 def strip_patterns(line: Column, patterns: Sequence[str]) -> Column:
     """Delete every match of each regular expression, in the given order.
 
-    Each pattern becomes a literal in the plan, so the whole chain is one
-    code-generated expression; deletions may join neighbouring words.
+    The patterns form one array that the line is folded over, so the plan stays
+    flat however long the list is; deletions may join neighbouring words.
     """
-    out = line
-    for pattern in patterns:
-        if pattern != "":
-            out = F.regexp_replace(out, F.lit(pattern), F.lit(""))
-    return out
+    listed = [F.lit(p) for p in patterns if p != ""]
+    if not listed:
+        return line
+    return F.aggregate(F.array(*listed), line,
+                       lambda left, pattern: F.regexp_replace(left, pattern, F.lit("")))
 
 
 def tokens(line: Column) -> Column:

@@ -8,12 +8,13 @@ input is released once the fits are done.
 from __future__ import annotations
 
 from collections.abc import Sequence
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,47 +38,37 @@ def clustering_input(points: DataFrame, cols: Sequence[str], key: str = "point_i
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(rows)
 
 
-# Points per task when the number of fit partitions is chosen from the data:
-# each Lloyd iteration is one job, so tiny tasks cost more in scheduling than
-# in arithmetic.
-ROWS_PER_FIT_TASK = 200_000
+# Tasks that hold the points during the fits.  Seeding depends on it, so it is
+# fixed rather than taken from the cluster or the table; raise it for large tables.
+FIT_PARTITIONS = 16
 
 
 def kmeans_runs(data: DataFrame, k: int = 10, runs: int = 10, seed: int = 42,
-                max_iter: int = 20, partitions: int | None = None,
+                max_iter: int = 20, partitions: int = FIT_PARTITIONS,
                 parallel_fits: int | None = None, key: str = "point_id") -> KMeansRuns:
     """Fit ``runs`` k-means models with seeds seed, seed+1, ...; mark the cheapest.
 
     ``data`` must carry a ``features`` vector column.  Ties in cost go to the
-    lower run number.  The points are hash-partitioned on ``key`` (so seeding
-    does not depend on how the input files were split) and cached; unless
-    ``partitions`` is given, the cached partitions are then coalesced to
-    about one per ``ROWS_PER_FIT_TASK`` points, never more than the
-    session's parallelism.  Restarts are independent jobs submitted
-    concurrently (``parallel_fits``, default all of them up to 16).
+    lower run number.  The points are dealt out by ``key``, sorted by it and
+    cached, so a fit does not depend on the order in which rows arrive.
+    Restarts are independent jobs submitted concurrently (``parallel_fits``,
+    default all of them up to 16).
     """
     spark = data.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
-    cached = data.repartition(n, key).persist()
+    cached = data.repartition(partitions, key).sortWithinPartitions(key).persist()
 
-    try:
-        rows = cached.count()
-        fit_data = cached
-        if partitions is None:
-            wanted = max(1, min(n, math.ceil(rows / ROWS_PER_FIT_TASK)))
-            if wanted < n:
-                fit_data = cached.coalesce(wanted)
-
-        def fit(run: int) -> KMeansModel:
-            return KMeans(k=k, seed=seed + run, maxIter=max_iter,
-                          featuresCol="features", predictionCol="cluster").fit(fit_data)
+    def fit(run: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed + run, maxIter=max_iter,
+                      featuresCol="features", predictionCol="cluster").fit(cached)
 
+    try:
+        cached.count()
         with ThreadPoolExecutor(max_workers=max(1, min(runs, parallel_fits or 16))) as pool:
             models = list(pool.map(fit, range(runs)))
-        rows_out = [(run, seed + run, int(m.summary.numIter), float(m.summary.trainingCost))
-                    for run, m in enumerate(models)]
+        costs = total_costs(models, cached)
     finally:
         cached.unpersist()
+    rows_out = [(run, seed + run, int(m.summary.numIter), costs[run]) for run, m in enumerate(models)]
     best = min(range(runs), key=lambda r: (rows_out[r][3], r))
     report = spark.createDataFrame(
         [(r, s, it, cost, r == best) for r, s, it, cost in rows_out],
@@ -85,6 +76,25 @@ def kmeans_runs(data: DataFrame, k: int = 10, runs: int = 10, seed: int = 42,
     return KMeansRuns(models, report, best)
 
 
+def total_costs(models: Sequence[KMeansModel], data: DataFrame) -> list[float]:
+    """Squared distances of all points to the nearest final centre, summed for each model.
+
+    A fit's own summary gives the cost before its last update of the centres.
+    """
+    centers = [np.array(m.clusterCenters()) for m in models]
+
+    def costs(batches):
+        import pandas as pd
+        for batch in batches:
+            x = np.array(batch["x"].tolist())
+            nearest = [((x[:, None, :] - c) ** 2).sum(axis=2).min(axis=1).sum() for c in centers]
+            yield pd.DataFrame({"run": range(len(centers)), "cost": nearest})
+
+    rows = data.select(vector_to_array("features").alias("x")).mapInPandas(costs, "run int, cost double")
+    found = {r["run"]: r["cost"] for r in rows.groupBy("run").agg(F.sum("cost").alias("cost")).collect()}
+    return [found.get(run, 0.0) for run in range(len(models))]
+
+
 def assign_clusters(model: KMeansModel, data: DataFrame, key: str = "point_id") -> DataFrame:
     """(key, cluster): nearest centre of each point, ties to the lower index."""
     return model.transform(data).select(key, F.col("cluster").cast("int"))
@@ -103,7 +113,6 @@ def cluster_centers(model: KMeansModel, data: DataFrame) -> DataFrame:
     labelled = model.transform(data).select(
         F.col("cluster").cast("int"),
         F.col("features"))
-    from pyspark.ml.functions import vector_to_array
     labelled = labelled.select("cluster", vector_to_array("features").alias("x"))
     joined = labelled.join(bounded_broadcast(centers, len(model.clusterCenters())), "cluster")
     sq = F.aggregate(F.zip_with("x", "center", lambda a, b: (a - b) * (a - b)),

@@ -38,15 +38,17 @@ def distinct_events(events: DataFrame, *payload: str) -> DataFrame:
     """
     if set(payload) <= STABLE_PAYLOAD:
         return events.select("event_id", *payload).distinct()
-    first = F.min_by(F.struct(*payload), F.col("received_at"))
-    return events.groupBy("event_id").agg(first.alias("p")).select("event_id", "p.*")
+    # Column by column: values of fixed width keep the aggregation on hashes, unsorted.
+    return events.groupBy("event_id").agg(*[
+        (F.first(c) if c in STABLE_PAYLOAD else F.min_by(c, "received_at")).alias(c) for c in payload])
 
 
 def dedup_rating_events(events: DataFrame) -> DataFrame:
     """One row per event: its first delivery's payload, first arrival and delivery count."""
     payload = ["user_id", "movie_id", "rating", "ts", "source"]
     return (
-        events.groupBy("event_id")
+        # Dealing the rows out first leaves one sort, not one on either side of the shuffle.
+        events.repartition("event_id").groupBy("event_id")
         .agg(
             F.min_by(F.struct(*payload), F.col("received_at")).alias("p"),
             F.min("received_at").alias("received_at"),
@@ -171,20 +173,18 @@ def rating_value_profile(events: DataFrame) -> DataFrame:
 def orphan_rated_movies(events: DataFrame, movies: DataFrame) -> DataFrame:
     """(movie_id, n_ratings, first_ts, last_ts) for rated movies missing from the catalogue.
 
-    The catalogue side of the anti join is not hinted: adaptive execution
-    broadcasts it only when its measured size is under the session threshold.
+    Ratings are counted first, so that the catalogue meets one row per movie and
+    a blockbuster's ratings never gather in one task.
     """
-    orphans = events.select("event_id", "movie_id", "ts").join(
-        movies.select("movie_id"), "movie_id", "left_anti"
-    )
-    per_event = orphans.groupBy("movie_id", "event_id").agg(
+    per_event = events.groupBy("event_id", "movie_id").agg(
         F.min("ts").alias("ts_min"), F.max("ts").alias("ts_max")
     )
-    return per_event.groupBy("movie_id").agg(
+    per_movie = per_event.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.min("ts_min").alias("first_ts"),
         F.max("ts_max").alias("last_ts"),
     )
+    return per_movie.join(movies.select("movie_id"), "movie_id", "left_anti")
 
 
 def latest_user_movie_rating(events: DataFrame) -> DataFrame:

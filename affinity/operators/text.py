@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from affinity.functions.frames import ensure_parallelism
 from affinity.functions.text import fold_case, space_split_words, strip_patterns, tokens
 
-# Side input guard: skip patterns become literals in the plan.
-MAX_SKIP_PATTERNS = 10_000
-
 
 def skip_pattern_list(patterns: DataFrame) -> list[str]:
     """Distinct pattern strings in ascending code-point order, checked as regexes.
@@ -28,9 +25,7 @@ def skip_pattern_list(patterns: DataFrame) -> list[str]:
     brought to the driver so each becomes a literal of the plan.  A pattern
     that is not a valid regular expression fails, naming it.
     """
-    distinct = patterns.select("pattern").distinct().limit(MAX_SKIP_PATTERNS + 1).collect()
-    if len(distinct) > MAX_SKIP_PATTERNS:
-        raise ValueError(f"more than {MAX_SKIP_PATTERNS} skip patterns")
+    distinct = patterns.select("pattern").distinct().collect()
     values = [row["pattern"] for row in distinct if row["pattern"] is not None]
     ordered = sorted(values)  # Python orders strings by code point
     validate_patterns(patterns.sparkSession, ordered)

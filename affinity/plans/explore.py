@@ -49,7 +49,7 @@ def scatter_matrix_points(spark: SparkSession, data_dir: str, n: int = SAMPLE_SI
 
 
 def kmeans_job(spark: SparkSession, data_dir: str, k: int = 10, runs: int = 10,
-               seed: int = SEED, partitions: int | None = None):
+               seed: int = SEED, partitions: int = C.FIT_PARTITIONS):
     data = C.clustering_input(tables.feature_points(spark, data_dir), COLS)
     fitted = C.kmeans_runs(data, k=k, runs=runs, seed=seed, partitions=partitions)
     return data, fitted

@@ -51,3 +51,18 @@ def test_kmeans_laws(spark, data_dir):
     assert sorted(r.cluster for r in centers) == list(range(10))
     assert sum(r.size for r in centers) == len(labels)
     assert math.isclose(sum(r.cost for r in centers), best.cost, rel_tol=1e-6)
+
+
+def test_kmeans_costs_and_row_order(spark, data_dir):
+    from affinity.operators import clustering as C
+    from affinity.sources import tables
+    points = C.clustering_input(tables.feature_points(spark, data_dir), ["f0", "f1", "f3"])
+    runs = C.kmeans_runs(points, k=4, runs=3)
+    again = C.kmeans_runs(points.orderBy(F.rand(5)), k=4, runs=3)
+    x = [r.features.toArray() for r in points.collect()]
+    for report, model, other in zip(runs.report.collect(), runs.models, again.models):
+        centers = model.clusterCenters()
+        cost = sum(min(((p - c) ** 2).sum() for c in centers) for p in x)
+        assert math.isclose(report.cost, cost, rel_tol=1e-6)
+        for c, d in zip(centers, other.clusterCenters()):
+            assert c == pytest.approx(d, rel=1e-9)

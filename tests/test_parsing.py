@@ -136,3 +136,21 @@ def test_word_total_observed_in_the_same_pass(spark):
     counts, observed = word_count_with_total(lines, [",", r"\."])
     assert {r.word: r.n for r in counts.collect()} == {"a": 3, "b": 2}
     assert observed.get["input_words"] == 5
+
+
+def test_line_terminators_are_no_part_of_a_number(spark):
+    flags = "|".join(["0"] * 18 + ["1"])
+    lines = [f"12{end}|t|01-Jan-1990||u|{flags}" for end in ("", "\r", "\n")]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)],
+                               "file_name string, line_no bigint, line string")
+    got = [r.movie_id for r in parse_movie_lines(df).orderBy("line_no").collect()]
+    assert got == [12, None, None]
+
+
+def test_long_blank_runs_take_linear_time(spark):
+    import time
+    line = "1\t2" + " " * 100_000 + "3 4" + " " * 100_000
+    df = spark.createDataFrame([("f", 1, line)], "file_name string, line_no bigint, line string")
+    start = time.time()
+    assert parse_rating_lines(df).first().user_id == 1
+    assert time.time() - start < 5

@@ -65,3 +65,9 @@ def test_top_words_ties_by_code_point(spark):
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("é", 2), ("z", 1)], "word string, n bigint")
     rows = T.top_words(counts, 3).collect()
     assert [(r.rank, r.word) for r in rows] == [(1, "a"), (2, "b"), (3, "é")]
+
+
+def test_thousands_of_skip_patterns(spark):
+    patterns = [f"word{i}x" for i in range(5000)]
+    got = T.word_count_normalized(df(spark, ["a word7x word4999xb c", "word5000x"]), patterns)
+    assert as_dict(got) == {"a": 1, "b": 1, "c": 1, "word5000x": 1}
