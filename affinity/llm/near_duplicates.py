@@ -15,7 +15,7 @@ Links: documents that agree on a band of registers share a bucket.  Comparing
 all members of a bucket would grow with its square, and classes do not need it:
 each member is compared with a few pivots, and only buckets that still hold
 several classes have the members outside the largest one compared with the
-others.  Pairs that agree on under ``MIN_AGREEMENT`` of all registers, five
+others.  Pairs that agree on under ``MIN_AGREEMENT`` of all registers, four
 deviations below what the threshold gives, are left out of that.  Two documents
 at the threshold share no bucket with probability below 0.0001.
 
@@ -39,7 +39,7 @@ THRESHOLD = 0.8
 BANDS, ROWS = 24, 5
 PIVOTS = 3
 REGISTERS = BANDS * ROWS
-MIN_AGREEMENT = 0.6
+MIN_AGREEMENT = 0.65
 
 
 def shingles(texts: list[str | None], n: int = SHINGLE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -220,13 +220,16 @@ def classes(docs: DataFrame, id: str = "doc_id", text: str = "text",
     main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "label"))["label"].alias("main"),
                                        F.count("*").alias("k")).where("k > 1").drop("k")
     split = materialize(split.join(main, "bucket"), "split-buckets")
-    marked = split.join(signed.groupBy("id").agg(F.min("marks").alias("marks")), "id")
+    buckets = split.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    marked = split.join(signed.groupBy("id").agg(F.min("marks").alias("marks")), "id").join(buckets, "id")
     others = marked.where("label <> main").select("bucket", F.col("id").alias("a"), F.col("label").alias("la"),
-                                                  F.col("marks").alias("ma"))
+                                                  F.col("marks").alias("ma"), F.col("buckets").alias("sa"))
     rest = marked.select(F.col("bucket").alias("same"), F.col("id").alias("b"), F.col("label").alias("lb"),
-                         F.col("marks").alias("mb"))
+                         F.col("marks").alias("mb"), F.col("buckets").alias("sb"))
     agreeing = F.size(F.filter(F.zip_with("ma", "mb", lambda x, y: x == y), lambda same: same))
-    rest = others.join(rest, (F.col("bucket") == F.col("same")) & (F.col("la") != F.col("lb"))
+    # A pair that shares several buckets is taken up in the first of them only.
+    first = F.array_min(F.array_intersect("sa", "sb")) == F.col("bucket")
+    rest = others.join(rest, (F.col("bucket") == F.col("same")) & (F.col("la") != F.col("lb")) & first
                        & (agreeing >= int(MIN_AGREEMENT * REGISTERS))).select("a", "b")
     late = _verified(ordered(rest).join(ordered(pairs), ["a", "b"], "left_anti"), texts, threshold)
     labels = components(links.union(late).union(equal))
