@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.llm.pieces import Memory, PieceEncoder
+from affinity.llm.pieces import GROUP, Memory, PieceEncoder
 
 WINDOW = 8                      # bytes under the rolling hash
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -137,7 +137,8 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
         import pyarrow as pa
         encoder = codec(tokenizer)
         for batch in batches:
-            rows = [encoder.ids(t or "") for t in batch.column(0).to_pylist()]
+            texts = [t or "" for t in batch.column(0).to_pylist()]
+            rows = [encoder.ids(t) for t in encoder.pieces.in_groups(texts)]
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             flat = np.concatenate([*rows, np.zeros(0, np.int32)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -157,8 +158,10 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "token_ids", text: str =
         import pyarrow as pa
         decoder = codec(tokenizer).tokenizer
         for batch in batches:
-            texts = decoder.decode_batch([i or [] for i in batch.column(0).to_pylist()],
-                                         skip_special_tokens=False)
+            texts = []
+            for k in range(0, batch.num_rows, GROUP):  # ids take far more room as Python integers
+                texts += decoder.decode_batch([i or [] for i in batch.column(0).slice(k, GROUP).to_pylist()],
+                                              skip_special_tokens=False)
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(texts, pa.string())],
                                              names=["row", "text"])
 

@@ -10,7 +10,7 @@ tokenizer.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +22,7 @@ _CUT = re.compile(r" (?<=\S )(?!\n)")
 MAX_CACHED = 400_000
 # New pieces are encoded in runs of about this many, bounding one call's memory.
 RUN = 2_000
+GROUP = 200  # texts
 
 
 def cut(text: str) -> list[str]:
@@ -56,11 +57,14 @@ class Memory(dict):
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
-        self[key] = value
+        self.add(((key, value),))
+        return value
+
+    def add(self, known: Iterable) -> None:
+        self.update(known)
         if len(self) > self.limit:
             self.older = dict(self)
             self.clear()
-        return value
 
 
 class PieceEncoder:
@@ -92,6 +96,12 @@ class PieceEncoder:
     def ids(self, text: str) -> np.ndarray:
         return np.frombuffer(self.raw(text), self.dtype)
 
+    def in_groups(self, texts: list[str]) -> Iterator[str]:
+        """The texts one by one, with the new pieces of each ``GROUP`` learnt just before it."""
+        for k in range(0, len(texts), GROUP):
+            self.learn(texts[k:k + GROUP])
+            yield from texts[k:k + GROUP]
+
     def learn(self, texts: list[str]) -> None:
         """Encode the new pieces of many texts in few calls, ahead of ``raw``."""
         new: set[str] = set()
@@ -119,7 +129,7 @@ class PieceEncoder:
         ends = np.flatnonzero(ids == mark_id) * self.dtype.itemsize
         raw = ids.tobytes()
         starts = [0, *(ends + self.dtype.itemsize).tolist()]
-        self.cache.update(zip(plain, map(raw.__getitem__, map(
+        self.cache.add(zip(plain, map(raw.__getitem__, map(
             slice, starts, [*ends.tolist(), len(raw)]))))
 
 

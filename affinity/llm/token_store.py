@@ -86,8 +86,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, id: str = "do
         tokens = 0
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            pieces.learn(texts)
-            for doc_id, t in zip(batch.column(0).to_pylist(), texts):
+            for doc_id, t in zip(batch.column(0).to_pylist(), pieces.in_groups(texts)):
                 raw = pieces.raw(t) + end
                 n = len(raw) // width
                 if held[0] and tokens + n > segment_tokens:
