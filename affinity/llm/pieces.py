@@ -19,7 +19,7 @@ import numpy as np
 _IRREGULAR = re.compile(r"\s[ \n]")
 _CUT = re.compile(r" (?<=\S )(?!\n)")
 
-MAX_CACHED = 400_000
+MAX_CACHED = 200_000
 # New pieces are encoded in runs of about this many, bounding one call's memory.
 RUN = 2_000
 GROUP = 200  # texts
