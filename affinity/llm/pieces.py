@@ -114,9 +114,13 @@ class PieceEncoder:
                 new.clear()
         self._learn(list(new))
 
+    def _ids(self, text: str) -> np.ndarray:
+        """Ids alone: the offsets that a plain ``encode`` adds take more than half its time."""
+        [found] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, self.dtype)
+
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids,
-                        self.dtype).tobytes()
+        return self._ids(text).tobytes()
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces together, parted by a special token, which nothing merges with."""
@@ -124,8 +128,7 @@ class PieceEncoder:
             return
         plain = [p for p in pieces if not any(s in p for s in self.special)]
         mark, mark_id = next(iter(self.special.items()))
-        ids = np.array(self.tokenizer.encode(
-            mark.join(map(spelled, plain)), add_special_tokens=False).ids, self.dtype)
+        ids = self._ids(mark.join(map(spelled, plain)))
         ends = np.flatnonzero(ids == mark_id) * self.dtype.itemsize
         raw = ids.tobytes()
         starts = [0, *(ends + self.dtype.itemsize).tolist()]
