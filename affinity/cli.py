@@ -36,6 +36,8 @@ def _graph(spark, a):
             P.invalid_rows(P.parse_movie_lines(catalogue_lines)).write.mode("overwrite").parquet(
                 os.path.join(a.quarantine, "catalogue"))
         nodes, links = graph_from_lines(rating_lines, catalogue_lines, a.k, a.strict)
+        for row in G.uncatalogued(nodes).toLocalIterator():  # at most k
+            log.warning("linked movie %s has no valid catalogue line", row["movie_id"])
     else:
         nodes, links = G.graph_from_events(spark.read.parquet(a.ratings),
                                            spark.read.parquet(a.catalogue), a.k)
@@ -167,11 +169,20 @@ def _sample(spark, a):
                  a.out)
 
 
+def _scatter(spark, a):
+    from affinity.plans.explore import draw_stored_clusters, store_sample
+    from affinity.schemas import FEATURE_COLUMNS
+    store_sample(draw_stored_clusters(
+        spark.read.parquet(a.points), a.clusters, a.run_id,
+        a.columns.split(",") if a.columns else FEATURE_COLUMNS,
+        a.n, [int(s) for s in a.seeds.split(",")]), a.out)
+
+
 def _daily_counts(spark, a):
-    from affinity.plans.incremental import merge_day
-    day = dt.date.fromisoformat(a.day)
-    merged = merge_day(spark, spark.read.parquet(a.events), day, a.store)
-    log.info("day %s %s", day, "merged" if merged else "was already merged")
+    from affinity.plans.incremental import merge_new_days
+    day = dt.date.fromisoformat(a.day) if a.day else None
+    merged = merge_new_days(spark, spark.read.parquet(a.events), a.store, day)
+    log.info("%d arrival days merged", merged)
 
 
 def main(argv=None) -> None:
@@ -271,10 +282,20 @@ def main(argv=None) -> None:
     s.add_argument("--seed", type=int, default=42)
     s.set_defaults(run=_sample)
 
-    d = sub.add_parser("daily-counts", help="merge one arrival day into the stored counts")
+    r = sub.add_parser("scatter", help="scatterplot-matrix samples coloured by a stored clustering")
+    r.add_argument("--points", required=True)
+    r.add_argument("--clusters", required=True, help="folder that the kmeans job wrote")
+    r.add_argument("--run-id", required=True)
+    r.add_argument("--out", required=True)
+    r.add_argument("--columns", help="features to draw, comma-separated; all by default")
+    r.add_argument("--n", type=int, default=1000)
+    r.add_argument("--seeds", default="42", help="one sample for each, comma-separated")
+    r.set_defaults(run=_scatter)
+
+    d = sub.add_parser("daily-counts", help="merge new arrival days into the stored counts")
     d.add_argument("--events", required=True)
     d.add_argument("--store", required=True)
-    d.add_argument("--day", required=True)
+    d.add_argument("--day", help="this day only; omit to merge every day not merged yet")
     d.set_defaults(run=_daily_counts)
 
     args = parser.parse_args(argv)

@@ -1,9 +1,10 @@
 """The co-rating graph: the k most-rated movies linked by shared raters.
 
 Nodes are the top movies that have a catalogue row, numbered from 0 in
-ascending movie id; a link joins two nodes with their co-rating weight.  A
-linked top movie without a catalogue row is an error, as the viewer could
-not place it; an unlinked one is simply left out.
+ascending movie id; a link joins two nodes with their co-rating weight.  A top
+movie without a catalogue row is left out if it has no link.  If it has one, the
+job fails, or with ``keep_uncatalogued`` the movie is a node without name and
+group (raw catalogue files often lack a few lines).
 """
 
 from __future__ import annotations
@@ -62,6 +63,28 @@ def graph_nodes(top: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
     )
 
 
+def add_uncatalogued(nodes: DataFrame, weights: DataFrame, top: DataFrame, k: int) -> DataFrame:
+    """``nodes`` and the linked movies that are missing there, numbered anew.
+
+    The added nodes have a null name and group.  All tables hold at most k rows
+    but ``weights``, which the ends of its links are drawn from.
+    """
+    linked = weights.select(F.explode(F.array("movie_a", "movie_b")).alias("id")).distinct()
+    missing = linked.join(bounded_broadcast(nodes.select("id"), k), "id", "left_anti").join(
+        bounded_broadcast(top.select(F.col("movie_id").alias("id"), "n_ratings"), k), "id")
+    bare = missing.select("id", F.lit(None).cast("string").alias("name"),
+                          F.lit(None).cast("int").alias("group"), "n_ratings")
+    return nodes.drop("node_index").unionByName(bare).select(
+        (F.row_number().over(Window.orderBy("id")) - 1).cast("int").alias("node_index"),
+        "id", "name", "group", "n_ratings")
+
+
+def uncatalogued(nodes: DataFrame) -> DataFrame:
+    """(movie_id, n_ratings) of the nodes that have no catalogue row."""
+    return nodes.where(F.col("name").isNull() & F.col("group").isNull()).select(
+        F.col("id").alias("movie_id"), "n_ratings")
+
+
 def graph_links(weights: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
     """Links between node positions; fails naming a linked movie that has no node."""
     s = nodes.select(F.col("id").alias("movie_a"), F.col("node_index").alias("source"),
@@ -93,8 +116,8 @@ def checked_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.where(checked.scalar())
 
 
-def co_rating_graph(counts: DataFrame, catalogue: DataFrame, k: int = 50
-                    ) -> tuple[DataFrame, DataFrame]:
+def co_rating_graph(counts: DataFrame, catalogue: DataFrame, k: int = 50,
+                    keep_uncatalogued: bool = False) -> tuple[DataFrame, DataFrame]:
     """(nodes, links) of the top-k co-rating graph from (user_id, movie_id, n) counts."""
     # The joins on movie_id infer this filter on one branch only; stating it
     # for both keeps the two uses of ``counts`` identical, so the shuffle
@@ -103,6 +126,8 @@ def co_rating_graph(counts: DataFrame, catalogue: DataFrame, k: int = 50
     top = top_with_counts(counts, k)
     weights = co_rating_weights(counts, top, k)
     nodes = graph_nodes(top, catalogue, k)
+    if keep_uncatalogued:
+        nodes = add_uncatalogued(nodes, weights, top, k)
     return nodes, graph_links(weights, nodes, k)
 
 
@@ -159,6 +184,25 @@ def movie_neighbors(weights: DataFrame) -> DataFrame:
         F.col("best.weight").alias("weight"), "n_partners")
 
 
+def similar_movies(counts: DataFrame, n: int = 10) -> DataFrame:
+    """(movie_id, rank, similar_id, n_shared, similarity): the movies with the most similar raters.
+
+    ``counts`` has one row per user and movie.  Similarity is the share of both
+    movies' raters who rated both; ties go to the lower id.
+    """
+    raters = counts.groupBy("movie_id").agg(F.count("*").alias("raters"))
+    shared = co_rating_weights(counts, raters, raters.count())
+    a, b = (raters.select(F.col("movie_id").alias(f"movie_{x}"), F.col("raters").alias(x)) for x in "ab")
+    shared = shared.join(a, "movie_a").join(b, "movie_b").withColumn(
+        "similarity", F.col("n_users") / (F.col("a") + F.col("b") - F.col("n_users")))
+    both = shared.select(F.col("n_users").alias("n_shared"), "similarity", F.inline(F.array(
+        F.struct(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("similar_id")),
+        F.struct(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("similar_id")))))
+    order = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_id")
+    return both.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n).select(
+        "movie_id", "rank", "similar_id", "n_shared", "similarity")
+
+
 def genre_co_rating(counts: DataFrame, catalogue: DataFrame, n_genres: int = 19) -> DataFrame:
     """(genre_a, genre_b, weight, n_users): the co-rating graph at primary-genre level.
 

@@ -135,22 +135,38 @@ def catalogue_id_conflicts(parsed_movies: DataFrame) -> DataFrame:
         "movie_id", "n_lines", "n_versions", (F.col("n_versions") > 1).alias("conflicting"))
 
 
-def catalogue_from_lines(parsed_movies: DataFrame) -> DataFrame:
-    """One catalogue row per movie id of the valid lines, identical repeats merged.
+def catalogue_versions(good: DataFrame) -> DataFrame:
+    """One catalogue row per movie id of accepted lines, identical repeats merged.
 
-    Ids listed with two different versions carry ``n_versions`` > 1; the
-    graph job fails when such an id is among its nodes.
+    ``n_lines`` counts an id's lines.  Ids listed with two different versions carry
+    ``n_versions`` > 1; the graph job fails when such an id is among its nodes.
     """
-    return catalogue_versions(valid_rows(parsed_movies))
-
-
-def catalogue_versions(good: DataFrame) -> DataFrame:
-    """``catalogue_from_lines`` for rows already accepted (no ``error`` column)."""
     versions = good.groupBy("movie_id", *VERSION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return versions.groupBy("movie_id").agg(
         F.first(F.struct(*VERSION_COLUMNS)).alias("v"),
-        F.count(F.lit(1)).alias("n_versions"),
-    ).select("movie_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_COLUMNS], "n_versions")
+        F.count(F.lit(1)).alias("n_versions"), F.sum("n").alias("n_lines"),
+    ).select("movie_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_COLUMNS], "n_versions", "n_lines")
+
+
+def catalogue_export_diff(parsed_movies: DataFrame, movies: DataFrame) -> DataFrame:
+    """(movie_id, status, n_lines, changed_fields) for ids that a load of the export would touch.
+
+    The first status that applies: "conflict" (valid lines disagree), "added",
+    "missing" (on no valid line) or "changed", which lists the differing columns.
+    A null url equals an empty one, as a text export cannot tell them apart.
+    """
+    export = catalogue_versions(valid_rows(parsed_movies)).withColumn("movie_id", F.col("movie_id").cast("bigint"))
+    stored = movies.select("movie_id", F.struct(
+        *[F.coalesce(c, F.lit("")).alias(c) if c == "url" else F.col(c) for c in VERSION_COLUMNS]).alias("old"))
+    changed = F.filter(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in VERSION_COLUMNS]),
+        lambda name: name.isNotNull())
+    status = (F.when(F.col("n_versions") > 1, "conflict").when(F.col("old").isNull(), "added")
+              .when(F.col("n_versions").isNull(), "missing").when(F.size("changed") > 0, "changed"))
+    return export.join(stored, "movie_id", "full_outer").withColumn("changed", changed).select(
+        "movie_id", status.alias("status"), F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
+        F.when(status == "changed", F.col("changed")).otherwise(
+            F.array().cast("array<string>")).alias("changed_fields")).where(F.col("status").isNotNull())
 
 
 def skip_pattern_counts(patterns: DataFrame) -> DataFrame:

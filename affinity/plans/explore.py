@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from affinity.functions.frames import bounded_broadcast
 from affinity.operators import clustering as C
 from affinity.operators import features as X
 from affinity.operators.sampling import resample
 from affinity.schemas import FEATURE_COLUMNS as COLS
 from affinity.sources import tables
+from affinity.streaming.runner import job_folder
 
 SEED = 42
 SAMPLE_SIZE = 1000
@@ -96,6 +100,37 @@ def write_clusters(assignments: DataFrame, centers: DataFrame, out_dir: str, run
          .partitionBy("run_id").parquet(os.path.join(out_dir, name)))
 
 
+def draw_stored_clusters(points: DataFrame, store: str, run_id: str, columns: Sequence[str],
+                         n: int = SAMPLE_SIZE, seeds: Sequence[int] = (SEED,)) -> DataFrame:
+    """Scatterplot-matrix rows of chosen features, coloured by a stored clustering.
+
+    Each seed draws ``n`` of the clustered points; nothing is clustered again, so
+    a point keeps its colour whatever the features, sample size or seed.
+    """
+    spark = points.sparkSession
+    labels = spark.read.parquet(os.path.join(store, "assignments")).where(
+        F.col("run_id").cast("string") == run_id).select("point_id", "cluster")
+    drawn = [resample(labels, "point_id", n, seed).withColumn("seed", F.lit(seed).cast("bigint"))
+             for seed in seeds]
+    sample = bounded_broadcast(reduce(DataFrame.unionByName, drawn), n * len(seeds))
+    # The sample thins out the points before their copies are merged.
+    rows = points.select("point_id", *columns).join(sample, "point_id").dropDuplicates(["seed", "point_id"])
+    return X.scatter_pairs(rows, columns, keep=["seed", "cluster"]).select(
+        "seed", "point_id", "x_name", "y_name", "x", "y", "cluster")
+
+
+def redraw_stored_clusters(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("f0", "f3", "f5"),
+                           n: int = SAMPLE_SIZE, seeds: Sequence[int] = (SEED, SEED + 1)) -> DataFrame:
+    """Cluster once, store the labels, then draw samples of chosen features from the store."""
+    data, fitted = kmeans_job(spark, data_dir)
+    model, store, run_id = fitted.models[fitted.best], job_folder(spark, "clusters"), "kept"
+    write_clusters(C.assign_clusters(model, data), C.cluster_centers(model, data), store, run_id)
+    out = os.path.join(store, "sample")
+    store_sample(draw_stored_clusters(
+        tables.feature_points(spark, data_dir), store, run_id, columns, n, seeds), out)
+    return spark.read.parquet(out)
+
+
 def store_sample(sample: DataFrame, out_dir: str) -> None:
     """Replace the stored sample that a viewer fetches."""
     sample.coalesce(1).write.mode("overwrite").parquet(out_dir)

@@ -1,139 +1,86 @@
 """A stored per-movie rating count table, merged one arrival day at a time.
 
-The store holds three tables:
-
-* ``counted``: partitioned by ``day``, the events first counted on that
-  arrival day (event_id, movie_id, ts); a redelivery on a later day is
-  recognised by an anti join against it and skipped;
-* ``counts/v=<day number>``: (movie_id, n_ratings, last_ts) after merging
-  that day, one version per merged day;
-* ``log``: one row per merged day, written last.
-
-Merging a day found in the log does nothing, so re-running a batch leaves the
-table unchanged; a merge interrupted before its log row is redone from
-scratch, ignoring its own partial ``counted`` partition.  Because an event is
-counted exactly once, on the first day it arrives, the final table does not
-depend on how the log is cut into batches; ``backfill`` uses that to build
-the state for a range of past days in one pass.
+The store holds three tables, to which a merge only adds:
+
+* ``counted``: (event_id, movie_id, ts) of the events first counted in a merge,
+  partitioned by merge and arrival day; an event delivered again on a later day
+  is recognised by an anti join against it and skipped;
+* ``deltas``: (movie_id, n_ratings, last_ts) that each day adds, partitioned alike;
+* ``log``: one row for each merged day with the merge that holds it, written last.
+
+The counts are the sum of the deltas.  Days found in the log are not merged
+again, so repeating a batch changes nothing.  What an interrupted merge left
+behind is in no log row and is never read.  An event counts on the first day of
+its arrival, so any number of days can be merged at once with the same result.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from affinity.sources import stored as V
 from affinity.sources import tables
 from affinity.streaming.runner import job_folder
 
-COUNTS_SCHEMA = T.StructType([
-    T.StructField("movie_id", T.LongType()),
-    T.StructField("n_ratings", T.LongType()),
-    T.StructField("last_ts", T.LongType()),
-])
-COUNTED_SCHEMA = T.StructType([
-    T.StructField("event_id", T.LongType()),
-    T.StructField("movie_id", T.LongType()),
-    T.StructField("ts", T.LongType()),
-    T.StructField("day", T.DateType()),
-])
-LOG_SCHEMA = T.StructType([T.StructField("day", T.DateType())])
-
-EPOCH_DAY = dt.date(1970, 1, 1)
-
-
-def day_number(day: dt.date) -> int:
-    return (day - EPOCH_DAY).days
-
-
-def _path(store: str, name: str) -> str:
-    return os.path.join(store, name)
-
-
-def merged_days(spark: SparkSession, store: str) -> list[dt.date]:
-    """Days recorded in the merge log (a small table: one row per day)."""
-    if not any(n == "log" for n, _ in V.children(spark, store)):
-        return []
-    rows = spark.read.schema(LOG_SCHEMA).parquet(_path(store, "log")).distinct().collect()
-    return sorted(r["day"] for r in rows)
-
-
-def _counted(spark: SparkSession, store: str) -> DataFrame:
-    if not any(n == "counted" for n, _ in V.children(spark, store)):
-        return spark.createDataFrame([], COUNTED_SCHEMA)
-    return spark.read.schema(COUNTED_SCHEMA).parquet(_path(store, "counted"))
-
-
-def merge_day(spark: SparkSession, events: DataFrame, day: dt.date, store: str) -> bool:
-    """Merge the events that arrived on ``day`` (UTC); return False if already merged."""
-    if day in merged_days(spark, store):
-        return False
-    arrived = events.where(F.to_date("received_at") == F.lit(day)).select(
-        "event_id", "movie_id", "ts").distinct()
-    earlier = _counted(spark, store).where(F.col("day") != F.lit(day)).select("event_id")
-    new = arrived.join(earlier, "event_id", "left_anti")
-    day_dir = os.path.join(_path(store, "counted"), f"day={day.isoformat()}")
-    new.write.mode("overwrite").parquet(day_dir)
-    added = spark.read.schema(COUNTED_SCHEMA[:3]).parquet(day_dir)
-    delta = added.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_new"),
-                                         F.max("ts").alias("ts_new"))
-    prev = V.read_before(spark, _path(store, "counts"), day_number(day), COUNTS_SCHEMA)
-    merged = prev.join(delta, "movie_id", "full_outer").select(
-        "movie_id",
-        (F.coalesce("n_ratings", F.lit(0)) + F.coalesce("n_new", F.lit(0))).alias("n_ratings"),
-        F.greatest("last_ts", "ts_new").alias("last_ts"))
-    V.write_version(merged, _path(store, "counts"), day_number(day))
-    spark.createDataFrame([(day,)], LOG_SCHEMA).write.mode("append").parquet(_path(store, "log"))
-    return True
-
-
-def backfill(spark: SparkSession, events: DataFrame, store: str, until: dt.date) -> None:
-    """Build the store for every arrival day before ``until`` in one pass.
-
-    Each event is assigned to the day of its first arrival, which is the day
-    a day-by-day merge would have counted it on.
-    """
-    first = events.where(F.to_date("received_at") < F.lit(until)).groupBy("event_id").agg(
-        F.first("movie_id").alias("movie_id"), F.first("ts").alias("ts"),
-        F.to_date(F.min("received_at")).alias("day"))
-    # REBALANCE lets adaptive execution size the write tasks per day folder
-    # (coalescing small days, splitting large ones) instead of one file per task and day.
-    first.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(
-        _path(store, "counted"))
-    counted = spark.read.schema(COUNTED_SCHEMA).parquet(_path(store, "counted"))
-    counts = counted.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"),
-                                             F.max("ts").alias("last_ts"))
-    V.write_version(counts, _path(store, "counts"), day_number(until) - 1)
-    counted.select("day").distinct().write.mode("append").parquet(_path(store, "log"))
+LOG = "day date, merge string"
+COUNTED = "event_id bigint, movie_id bigint, ts bigint, merge string, day date"
+DELTAS = "movie_id bigint, n_ratings bigint, last_ts bigint, merge string, day date"
 
 
-def read_counts(spark: SparkSession, store: str) -> DataFrame:
-    return V.read_latest(spark, _path(store, "counts"), COUNTS_SCHEMA)
+def _stored(spark: SparkSession, store: str, name: str, schema: str) -> DataFrame:
+    if name not in {child for child, _ in V.children(spark, store)}:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(store, name))
+
+
+def _merged(spark: SparkSession, store: str, name: str, schema: str) -> DataFrame:
+    """The rows of finished merges."""
+    return _stored(spark, store, name, schema).join(
+        _stored(spark, store, "log", LOG), ["merge", "day"], "left_semi")
+
+
+def merge_new_days(spark: SparkSession, events: DataFrame, store: str, day: dt.date | None = None) -> int:
+    """Merge every arrival day (UTC) that is not in the store, or ``day`` alone; return how many."""
+    arrivals = events.select("event_id", "movie_id", "ts", F.to_date("received_at").alias("day"))
+    if day is not None:
+        arrivals = arrivals.where(F.col("day") == F.lit(day))
+    log = _stored(spark, store, "log", LOG)
+    # One short row a day.
+    days = [r["day"] for r in arrivals.select("day").distinct().join(log, "day", "left_anti").collect()]
+    if not days:
+        return 0
+    merge = uuid.uuid4().hex
+    first = arrivals.join(log, "day", "left_anti").groupBy("event_id").agg(
+        F.first("movie_id").alias("movie_id"), F.first("ts").alias("ts"), F.min("day").alias("day"))
+    new = first.join(_merged(spark, store, "counted", COUNTED), "event_id", "left_anti")
 
+    def add(rows: DataFrame, name: str) -> None:
+        # Small days share a task and large ones are split.
+        rows.withColumn("merge", F.lit(merge)).hint("rebalance", "day").write.mode("append").partitionBy(
+            "merge", "day").parquet(os.path.join(store, name))
+
+    add(new, "counted")
+    added = _stored(spark, store, "counted", COUNTED).where(F.col("merge") == merge)
+    add(added.groupBy("day", "movie_id").agg(
+        F.count("*").alias("n_ratings"), F.max("ts").alias("last_ts")), "deltas")
+    spark.createDataFrame([(d, merge) for d in days], LOG).coalesce(1).write.mode("append").parquet(
+        os.path.join(store, "log"))
+    return len(days)
+
+
+def read_counts(spark: SparkSession, store: str) -> DataFrame:
+    """(movie_id, n_ratings, last_ts) over all merged days."""
+    return _merged(spark, store, "deltas", DELTAS).groupBy("movie_id").agg(
+        F.sum("n_ratings").alias("n_ratings"), F.max("last_ts").alias("last_ts"))
 
-def incremental_movie_counts(spark: SparkSession, data_dir: str, incremental_days: int = 2
-                             ) -> DataFrame:
-    """The per-movie count table after merging the whole log.
 
-    Days before the last ``incremental_days`` are built with ``backfill``;
-    the last days are then merged one at a time, and the last one merged a
-    second time to show that a repeated batch changes nothing.
-    """
-    events = tables.rating_events(spark, data_dir).select("event_id", "movie_id", "ts",
-                                                          "received_at")
+def incremental_movie_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-movie count table after merging every arrival day of the log."""
     store = job_folder(spark, "incremental_movie_counts")
-    last = events.agg(F.to_date(F.max("received_at")).alias("d")).first()["d"]
-    if last is None:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    start = last - dt.timedelta(days=incremental_days - 1)
-    backfill(spark, events, store, start)
-    day = start
-    while day <= last:
-        merge_day(spark, events, day, store)
-        day += dt.timedelta(days=1)
-    merge_day(spark, events, last, store)
+    merge_new_days(spark, tables.rating_events(spark, data_dir), store)
     return read_counts(spark, store)

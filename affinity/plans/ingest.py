@@ -33,6 +33,11 @@ def catalogue_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.catalogue_id_conflicts(load_movie_lines(spark, data_dir))
 
 
+def catalogue_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a raw catalogue export differs from the stored catalogue, checked before loading it."""
+    return P.catalogue_export_diff(load_movie_lines(spark, data_dir), tables.movies(spark, data_dir))
+
+
 def load_skip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct skip patterns with their line and file counts, each checked as a regex."""
     from affinity.operators.text import skip_pattern_list
@@ -46,15 +51,17 @@ def graph_from_lines(rating_lines: DataFrame, movie_lines: DataFrame, k: int = 5
     """(nodes, links) of the co-rating graph built from raw lines.
 
     Every valid rating line is one rating; identical catalogue lines merge,
-    and a top movie with conflicting catalogue lines fails the job.  In
-    strict mode any invalid rating or catalogue line fails the job.
+    and a top movie with conflicting catalogue lines fails the job.  A linked
+    movie without a valid catalogue line is a node without name and group
+    (``operators.graph.uncatalogued`` lists them).  In strict mode such a movie
+    and any invalid rating or catalogue line fail the job.
     """
     ratings = P.accepted(P.parse_rating_lines(rating_lines), strict)
     movies = P.accepted(P.parse_movie_lines(movie_lines), strict)
     counts = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
     catalogue = P.catalogue_versions(movies).select(
         "movie_id", "title", "genre_flags", "n_versions")
-    return G.co_rating_graph(counts, catalogue, k)
+    return G.co_rating_graph(counts, catalogue, k, keep_uncatalogued=not strict)
 
 
 def co_rating_graph_from_files(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:

@@ -11,13 +11,13 @@ kept in the state store (RocksDB on a cluster), not in any one task.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from affinity.functions.frames import with_single_row
 from affinity.schemas import RATING_EVENTS
 from affinity.sources import stored as V
 from affinity.streaming.runner import run_available, stream_table, use_rocksdb_state
@@ -34,7 +34,6 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("movie_id", T.LongType()),
     T.StructField("n_ratings", T.LongType()),
-    T.StructField("emitted", T.BooleanType()),
 ])
 LATE_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -121,59 +120,51 @@ def hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str,
     """Count on-time events per (event hour, movie); send late events to a side table.
 
     An event is on time when its first delivery arrives at most
-    ``late_after_seconds`` after its event time.  An hour can no longer
-    change once arrivals have passed its end plus that allowance; such hours
-    are appended to ``final`` as they close, while ``hourly`` holds every
-    hour's running count.
+    ``late_after_seconds`` after its event time.  Each micro-batch appends what it
+    adds to every hour to ``hourly``, whose sum is the running count.  An hour can
+    no longer change once arrivals have passed its end plus that allowance; its
+    counts are then appended to ``final``.  (Should files arrive out of order,
+    later additions to such an hour follow there as rows of their own.)
     """
-    hourly_dir = os.path.join(out_dir, "hourly")
-    late_dir = os.path.join(out_dir, "late")
-    final_dir = os.path.join(out_dir, "final")
-    mark_dir = os.path.join(out_dir, "watermark")
-
-    touched_dir = os.path.join(out_dir, "touched")
+    hourly_dir, late_dir, final_dir, mark_dir = (
+        os.path.join(out_dir, name) for name in ("hourly", "late", "final", "watermark"))
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        # The batch's touched events are stored once; every later step reads them back.
-        V.write_batch(updates.select("event_id", "first.movie_id", "first.ts", "first.received_at",
-                                     "last_received_at", "is_new"), touched_dir, batch_id)
-        touched = spark.read.parquet(os.path.join(touched_dir, f"batch_id={batch_id}"))
-        new = touched.where("is_new").select("event_id", "movie_id", "ts", "received_at")
-        new = new.withColumn("window_start", _event_time("ts - pmod(ts, 3600)")).withColumn(
-            "late", F.col("received_at") > _event_time(f"ts + {late_after_seconds}"))
-        V.write_batch(new.where("late").select(*LATE_SCHEMA.fieldNames()), late_dir, batch_id)
-        delta = new.where(~F.col("late")).groupBy("window_start", "movie_id").agg(
-            F.count(F.lit(1)).alias("n_new"))
-        prev_mark = V.read_before(spark, mark_dir, batch_id, WATERMARK_SCHEMA)
-        mark = prev_mark.unionByName(
-            touched.select(F.max("last_received_at").alias("max_received_at"))
-        ).agg(F.max("max_received_at").alias("max_received_at"))
-        V.write_version(mark, mark_dir, batch_id)
-        prev = V.read_before(spark, hourly_dir, batch_id, HOURLY_SCHEMA)
-        merged = prev.join(delta, ["window_start", "movie_id"], "full_outer").select(
-            "window_start", "movie_id",
-            (F.coalesce("n_ratings", F.lit(0)) + F.coalesce("n_new", F.lit(0))).alias("n_ratings"),
-            F.coalesce("emitted", F.lit(False)).alias("emitted"))
-        limit = spark.read.schema(WATERMARK_SCHEMA).parquet(
-            V.version_path(mark_dir, batch_id))
-        closes = F.expr(f"timestampadd(SECOND, {3600 + late_after_seconds}, window_start)")
-        flagged = with_single_row(merged, limit).withColumn(
-            "closing", ~F.col("emitted") & (closes < F.col("max_received_at"))).persist()
+        updates = updates.select("event_id", "first.movie_id", "first.ts", "first.received_at",
+                                 "last_received_at", "is_new").persist()
         try:
-            V.write_batch(flagged.where("closing").select("window_start", "movie_id", "n_ratings"),
-                          final_dir, batch_id)
-            V.write_version(flagged.select(
-                "window_start", "movie_id", "n_ratings",
-                (F.col("emitted") | F.col("closing")).alias("emitted")), hourly_dir, batch_id)
+            new = updates.where("is_new").select("event_id", "movie_id", "ts", "received_at").withColumn(
+                "window_start", _event_time("ts - pmod(ts, 3600)")).withColumn(
+                "late", F.col("received_at") > _event_time(f"ts + {late_after_seconds}"))
+            V.write_batch(new.where("late").select(*LATE_SCHEMA.fieldNames()), late_dir, batch_id)
+            V.write_batch(new.where(~F.col("late")).groupBy("window_start", "movie_id").agg(
+                F.count(F.lit(1)).alias("n_ratings")).sortWithinPartitions("window_start"), hourly_dir, batch_id)
+            before = V.read_before(spark, mark_dir, batch_id, WATERMARK_SCHEMA).first()
+            last = updates.agg(F.max("last_received_at")).first()[0]
         finally:
-            flagged.unpersist()
+            updates.unpersist()
+        before = before and before["max_received_at"]
+        mark = max((m for m in (before, last) if m is not None), default=None)
+        V.write_version(spark.createDataFrame([(mark,)], WATERMARK_SCHEMA).coalesce(1), mark_dir, batch_id)
+
+        def closed(at):
+            """Hours that end more than the allowance before ``at``; the filter reaches the scan."""
+            end = at and at - dt.timedelta(seconds=3600 + late_after_seconds)
+            return F.col("window_start") < F.lit(end).cast("timestamp_ntz") if end else F.lit(False)
+
+        stored = V.read_appended(spark, hourly_dir, HOURLY_SCHEMA)
+        added = spark.read.schema(HOURLY_SCHEMA).parquet(V.batch_path(hourly_dir, batch_id))
+        closing = stored.where(closed(mark) & ~closed(before)).unionByName(added.where(closed(before)))
+        V.write_batch(closing.groupBy("window_start", "movie_id").agg(
+            F.sum("n_ratings").alias("n_ratings")), final_dir, batch_id)
     return _start(stream, handle, checkpoint)
 
 
 def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """(window_start, movie_id, n_ratings, n_late) over all hours seen so far."""
-    hourly = V.read_latest(spark, os.path.join(out_dir, "hourly"), HOURLY_SCHEMA)
+    hourly = V.read_appended(spark, os.path.join(out_dir, "hourly"), HOURLY_SCHEMA).groupBy(
+        "window_start", "movie_id").agg(F.sum("n_ratings").alias("n_ratings"))
     late = V.read_appended(spark, os.path.join(out_dir, "late"), LATE_SCHEMA)
     late_per_hour = late.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_late"))
     return hourly.join(late_per_hour, "window_start", "left").select(

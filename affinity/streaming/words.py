@@ -2,8 +2,9 @@
 
 Skip patterns are a fixed side input, compiled into the plan as literals.
 Word totals live in the state store (partial aggregation per task first, so
-a frequent word is one row per task in the shuffle); each micro-batch's
-updated totals are merged into a versioned counts table.
+a frequent word is one row per task in the shuffle).  Each micro-batch appends
+the totals it changed, so it never rewrites the vocabulary; totals only grow, so
+a word's largest is its newest.
 """
 
 from __future__ import annotations
@@ -27,18 +28,13 @@ COUNTS_SCHEMA = T.StructType([
 def word_counts(lines: DataFrame, patterns: Sequence[str], out_dir: str, checkpoint: str):
     use_rocksdb_state(lines.sparkSession)
     totals = count_words(normalized_tokens(lines, patterns))
-    written: list[int] = []
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        prev = V.read_before(spark, out_dir, batch_id, COUNTS_SCHEMA)
-        merged = prev.join(updates.select("word"), "word", "left_anti").unionByName(
-            updates.select("word", F.col("n").cast("bigint")))
-        V.write_version(merged, out_dir, batch_id, written)
+        V.write_batch(updates.select("word", F.col("n").cast("bigint")), out_dir, batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(handle)
     return run_available(writer, checkpoint)
 
 
 def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return V.read_latest(spark, out_dir, COUNTS_SCHEMA)
+    return V.read_appended(spark, out_dir, COUNTS_SCHEMA).groupBy("word").agg(F.max("n").alias("n"))

@@ -51,13 +51,23 @@ def test_linked_movie_needs_one_catalogue_line(spark, change):
     catalogue = [c for c in CATALOGUE if not c.startswith("30|")]
     if change == "conflict":
         catalogue = CATALOGUE + [f"30|Gamma II||||{FLAGS_NONE}"]
-    nodes, links = graph_from_lines(lines(spark, RATINGS, "r"), lines(spark, catalogue, "c"), k=3)
+    nodes, links = graph_from_lines(lines(spark, RATINGS, "r"), lines(spark, catalogue, "c"), k=3,
+                                    strict=change == "missing")
     with pytest.raises(Exception, match="30"):
         links.collect()
     with pytest.raises(Exception, match="30"):
         G.checked_nodes(nodes, links).collect()
 
 
+def test_linked_movie_without_valid_line_keeps_its_links(spark):
+    catalogue = [c for c in CATALOGUE if not c.startswith("20|")] + ["20|cut short"]
+    nodes, links = graph_from_lines(lines(spark, RATINGS, "r"), lines(spark, catalogue, "c"), k=3)
+    assert [(r.node_index, r.id, r.name, r.group) for r in nodes.orderBy("id").collect()] == [
+        (0, 10, "Alpha", 1), (1, 20, None, None), (2, 30, "Gamma", -1)]
+    assert {(r.source_id, r.target_id, r.value) for r in links.collect()} == {(10, 20, 3), (10, 30, 1), (20, 30, 1)}
+    assert [r.movie_id for r in G.uncatalogued(nodes).collect()] == [20]
+
+
 def test_identical_repeated_catalogue_lines_merge(spark):
     nodes, links = graph_from_lines(lines(spark, RATINGS, "r"),
                                     lines(spark, CATALOGUE + CATALOGUE[:1], "c"), k=3)

@@ -24,17 +24,29 @@ ROWS = [
 ]
 
 
-def test_daily_merges_equal_backfill_and_repeat_safely(spark, scratch):
+def counts(spark, store):
+    return {r.movie_id: (r.n_ratings, r.last_ts) for r in I.read_counts(spark, store).collect()}
+
+
+def test_any_cut_into_batches_gives_the_same_counts(spark, scratch):
     events = spark.createDataFrame(ROWS, RATING_EVENTS)
-    daily = scratch + "/daily"
+    daily, late, once = scratch + "/daily", scratch + "/late", scratch + "/once"
     for n in range(3):
-        assert I.merge_day(spark, events, day(n).date(), daily)
-    assert not I.merge_day(spark, events, day(1).date(), daily)
-    got = {r.movie_id: (r.n_ratings, r.last_ts) for r in I.read_counts(spark, daily).collect()}
-    assert got == {7: (2, 200), 8: (2, 300)}
-    cut = scratch + "/cut"
-    I.backfill(spark, events, cut, day(2).date())
-    I.merge_day(spark, events, day(2).date(), cut)
-    assert {r.movie_id: (r.n_ratings, r.last_ts) for r in I.read_counts(spark, cut).collect()} == got
-    exact = {r.movie_id: r.n_ratings for r in movie_rating_counts(events).collect()}
-    assert {m: n for m, (n, _) in got.items()} == exact
+        assert I.merge_new_days(spark, events, daily, day(n).date()) == 1
+    assert I.merge_new_days(spark, events, daily, day(1).date()) == 0
+    assert I.merge_new_days(spark, events, late, day(2).date()) == 1
+    assert I.merge_new_days(spark, events, late) == 2
+    assert I.merge_new_days(spark, events, once) == 3
+    want = {7: (2, 200), 8: (2, 300)}
+    assert counts(spark, daily) == counts(spark, late) == counts(spark, once) == want
+    assert {m: n for m, (n, _) in want.items()} == {
+        r.movie_id: r.n_ratings for r in movie_rating_counts(events).collect()}
+
+
+def test_an_unfinished_merge_is_not_read(spark, scratch):
+    events = spark.createDataFrame(ROWS, RATING_EVENTS)
+    I.merge_new_days(spark, events, scratch + "/s", day(0).date())
+    left = spark.createDataFrame([(2, 7, 999, "broken", day(1).date())], I.COUNTED)
+    left.write.mode("append").partitionBy("merge", "day").parquet(scratch + "/s/counted")
+    I.merge_new_days(spark, events, scratch + "/s")
+    assert counts(spark, scratch + "/s") == {7: (2, 200), 8: (2, 300)}
