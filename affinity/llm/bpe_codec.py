@@ -82,6 +82,13 @@ class ChunkCodec:
             k = last
         return np.frombuffer(b"".join(out), self.pieces.dtype)
 
+    def text(self, ids: list[int]) -> str:
+        """What the library's ``decode`` gives, special tokens included."""
+        table = self.pieces.token_bytes
+        if table is None:
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
+        return b"".join(map(table.__getitem__, ids)).decode(errors="replace")
+
     def words(self, text: str) -> dict[int, list[int]]:
         """Ids of each word of ``text`` by the offset where the word starts."""
         starts = [at for _, (at, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
@@ -156,12 +163,11 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "token_ids", text: str =
     """``rows`` with the text of each id array in place of the array; null ids give ``""``."""
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
-        decoder = codec(tokenizer).tokenizer
+        decoder = codec(tokenizer)
         for batch in batches:
             texts = []
             for k in range(0, batch.num_rows, GROUP):  # ids take far more room as Python integers
-                texts += decoder.decode_batch([i or [] for i in batch.column(0).slice(k, GROUP).to_pylist()],
-                                              skip_special_tokens=False)
+                texts += [decoder.text(i or []) for i in batch.column(0).slice(k, GROUP).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(texts, pa.string())],
                                              names=["row", "text"])
 

@@ -9,6 +9,7 @@ tokenizer.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -67,6 +68,28 @@ class Memory(dict):
             self.clear()
 
 
+def token_bytes(tokenizer) -> list[bytes] | None:
+    """The bytes that each id stands for, or None if the tokenizer is not byte-level.
+
+    Byte-level vocabularies write a byte as the character of that number if it is
+    visible, and the n-th of the other bytes as character 256 + n.
+    """
+    spec = json.loads(tokenizer.to_str())
+    if spec["normalizer"] or (spec["decoder"] or {}).get("type") != "ByteLevel":
+        return None
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    byte_of = {chr(b): b for b in visible}
+    byte_of |= {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in visible)}
+
+    def spelled_out(token: str | None) -> bytes:
+        if token is None:
+            return b""
+        return bytes([byte_of[c] for c in token]) if all(c in byte_of for c in token) else token.encode()
+
+    size = 1 + max(tokenizer.get_vocab(with_added_tokens=True).values())
+    return [spelled_out(tokenizer.id_to_token(i)) for i in range(size)]
+
+
 class PieceEncoder:
     """Encodes texts as a ``tokenizers`` file does, without added special tokens."""
 
@@ -78,6 +101,8 @@ class PieceEncoder:
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.token_bytes = token_bytes(self.tokenizer)
+        self.sizes = self.token_bytes and np.array([len(b) for b in self.token_bytes])
         self.cache = Memory(self._piece)
         self.heads = Memory(self._encode, MAX_CACHED // 8)
 
@@ -123,10 +148,24 @@ class PieceEncoder:
         return self._ids(text).tobytes()
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces together, parted by a special token, which nothing merges with."""
+        """Encode pieces together and part their ids again.
+
+        The bytes of each id tell where a piece ends.  Where ids do not stand for
+        bytes, a special token, which nothing merges with, parts the pieces.
+        """
+        plain = [p for p in pieces if not any(s in p for s in self.special)]
+        if self.sizes is not None:
+            # White space at the end of a text would join that of the next piece.
+            plain = [p for p in plain if p and not p[-1].isspace()]
+            whole = [*map(spelled, plain)]
+            ids = self._ids("".join(whole))
+            ends = np.cumsum([len(p.encode()) for p in whole])
+            ends = (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1) * self.dtype.itemsize
+            ends, raw = ends.tolist(), ids.tobytes()
+            self.cache.add(zip(plain, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+            return
         if not self.special:
             return
-        plain = [p for p in pieces if not any(s in p for s in self.special)]
         mark, mark_id = next(iter(self.special.items()))
         ids = self._ids(mark.join(map(spelled, plain)))
         ends = np.flatnonzero(ids == mark_id) * self.dtype.itemsize

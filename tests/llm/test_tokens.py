@@ -101,3 +101,11 @@ def test_encoding_keeps_other_columns(spark):
     back = bpe_codec.decode(bpe_codec.encode(df, path), path)
     assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == [
         ("hello", 1, "x", "hello"), (None, 2, None, "")]
+
+
+def test_any_ids_decode_as_the_library_does():
+    """Also ids whose bytes are no valid text."""
+    codec = bpe_codec.codec(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = np.random.default_rng(3)
+    for ids in rng.integers(0, codec.tokenizer.get_vocab_size(), (500, 20)).tolist() + [[]]:
+        assert codec.text(ids) == codec.tokenizer.decode(ids, skip_special_tokens=False)
