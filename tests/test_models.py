@@ -29,10 +29,8 @@ def test_rmse_scores_each_row_once_or_by_join(spark):
     preds = spark.createDataFrame([(1, 10, 4.0), (2, 20, 3.0)], "user_id int, movie_id int, prediction double")
     once = M.scored_rmse(test.join(preds, ["user_id", "movie_id"])).first()
     assert once.n_scored == 3 and math.isclose(once.rmse, math.sqrt(6 / 3), rel_tol=1e-9)
-    dup_preds = test.join(preds, ["user_id", "movie_id"]).select("user_id", "movie_id", "prediction")
-    joined = M.join_predictions(dup_preds, test)
-    r = M.scored_rmse(joined).first()
-    assert r.n_scored == 5 and math.isclose(r.rmse, math.sqrt(11 / 5), rel_tol=1e-9)
+    r = M.joined_rmse(test.join(preds, ["user_id", "movie_id"]), 4).first()
+    assert r.n_joined == 5 and math.isclose(r.rmse_joined, math.sqrt(11 / 5), rel_tol=1e-9)
     none = M.scored_rmse(test.where("user_id = 9").join(preds, ["user_id", "movie_id"])).first()
     assert none.n_scored == 0 and none.rmse is None
 
