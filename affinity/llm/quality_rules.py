@@ -5,8 +5,12 @@ Every line of a text is judged on its own by three rules:
 * punctuation: a line crowded with marks (more than ``MARKS_FREE`` plus one
   for every two words) is shouting, a table or symbol noise;
 * navigation: a short line that does not end like a sentence, or a line split
-  by several menu separators, is a menu entry or heading;
-* boilerplate: a line with a known legal, cookie or sign-up phrase.
+  every few words by menu separators, is a menu entry or heading;
+* boilerplate: a line of which known legal, cookie or sign-up phrases make up
+  a good part.
+
+Separators and phrases count against the line's length, so a paragraph on one
+line may quote, list or mention them.
 
 Failing lines are removed.  A document is then rejected when it is too short,
 repeats itself, or lost more than ``max_loss`` of its characters.
@@ -36,6 +40,10 @@ MARKS_FREE = 3
 HEADING_WORDS = 8
 SENTENCE_END = r"[.!?:;,…。！？।؟][\"'”’»)\]]*\s*$"
 MENU = r"([|»›·•→].*){3}"
+# A menu has a separator for every so many words, or more.
+MENU_WORDS = 5
+# Quotations in angle marks, and the dot within a Catalan double l, separate nothing.
+NO_SEPARATOR = r"«[^«»]*+»|»[^«»]*+«|‹[^‹›]*+›|›[^‹›]*+‹|(?<=[lL])·(?=[lL])"
 
 BOILERPLATE = (
     "all rights reserved",
@@ -51,6 +59,8 @@ BOILERPLATE = (
     "sign (in|up) (to|for)",
     "click here",
 )
+# Boilerplate lines are at most so many times as long as the phrases in them.
+PHRASE_SHARE = 10
 
 
 def words(text: Column) -> Column:
@@ -67,8 +77,13 @@ def line_passes(line: Column) -> Column:
     n_marks = F.length(F.regexp_replace(line, r"[\p{L}\p{M}\p{N}\s]++", ""))
     crowded = n_marks > F.lit(MARKS_FREE) + n_words / F.lit(2)
     heading = (n_words < HEADING_WORDS) & ~line.rlike(SENTENCE_END)
-    boilerplate = line.rlike("(?i)" + "|".join(BOILERPLATE))
-    return ~line.rlike(NOT_SPACE) | ~(crowded | heading | line.rlike(MENU) | boilerplate)
+    # The first test of each pair is cheap and fails on most lines.
+    separators = F.regexp_replace(F.regexp_replace(line, NO_SEPARATOR, ""), "[^|»›·•→]++", "")
+    menu = line.rlike(MENU) & (F.length(separators) >= F.greatest(F.lit(3), n_words / F.lit(MENU_WORDS)))
+    phrases = "(?i)" + "|".join(BOILERPLATE)
+    n_phrase = F.length(line) - F.length(F.regexp_replace(line, phrases, ""))
+    boilerplate = line.rlike(phrases) & (n_phrase * PHRASE_SHARE >= F.length(line))
+    return ~line.rlike(NOT_SPACE) | ~(crowded | heading | menu | boilerplate)
 
 
 def with_repeated_words(df: DataFrame) -> DataFrame:

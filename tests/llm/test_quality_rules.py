@@ -64,6 +64,23 @@ def test_failing_lines_go_and_gutted_documents_too(spark):
     assert got == {1: (PROSE, len(PROSE)), 2: (PROSE, len(PROSE))}
 
 
+def test_long_lines_may_quote_and_mention(spark):
+    prose = PROSE.replace("\n", " ")
+    kept = [f"{prose} « Oui », dit-il, « non », puis « peut-être ».",
+            f"{prose} »Ja«, sagte er, »nein«, dann »vielleicht«.",
+            f"{prose} La col·lecció és al·lucinant i il·lustrada.",
+            f"{prose} The mill's owner later wrote a privacy policy for its guests.",
+            f"{prose} The route was mill → ford → bridge → village."]
+    gone = [" | ".join(["About us", "Our shop", "Latest news"] * 12) + ".",
+            "Home » Shop » News » Cart » Help and contact.",
+            "By browsing on you accept cookies as set out in our privacy policy."]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(kept + [f"{g}\n{prose}\n{prose[::-1]}." for g in gone])],
+                               "doc long, text string")
+    got = {r.doc: r.text for r in quality_rules.clean(df, max_loss=1.0).collect()}
+    assert [got.get(i) for i in range(len(kept))] == kept
+    assert [got[len(kept) + i] for i in range(len(gone))] == [f"{prose}\n{prose[::-1]}."] * len(gone)
+
+
 def test_verdicts_agree_with_labels(spark, data_root):
     data = os.path.join(data_root, "sf0.1")
     judged = queries.line_quality(spark, data).join(queries.read(spark, data, "labels"), "doc_id")
