@@ -41,8 +41,9 @@ def test_fixed_patterns_on_made_up_strings():
 
 
 def test_long_runs_take_little_time():
-    for unit in ("a", "1", "@", "a@", "1.", "+1", "1 ", "-", "1.1.1.", "a1"):
-        pd.redacted(unit * (200_000 // len(unit)), [1.0] * 9)
+    for unit in ("a", "1", "@", "a@", "1.", "+1", "1 ", "-", "1.1.1.", "a1", "A", "A ", "Anna ", "1 A ",
+                 "pwd=", "pwd='", "pwd=\"a\n", "address: 1 ", "(1", "Mr "):
+        pd.redacted(unit * (200_000 // len(unit)), dict.fromkeys(pd.LEARNED_KINDS, [1.0] * 9))
 
 
 def test_table_spans(spark, data_root):
@@ -64,6 +65,21 @@ def test_table_spans(spark, data_root):
         assert planted and planted == found
 
 
+def test_short_passwords_and_personal_data(spark, data_root):
+    # Credentials and people invented for this test.
+    hidden = {"password=Summer2024": "credential", "pwd=hunter2": "credential", "password: P@ssw0rd!2024": "credential",
+              "secret = 'two words 7'": "credential", "Anna Müller": "name", "12 Baker Street": "address",
+              "Hauptstraße 5": "address", "(201) 555-0100": "local_phone", "01 23 45 67 89": "local_phone"}
+    plain = ["The password: required for all", "We met in Paris on 2024-05-17 at noon", "token = get_token(user)",
+             "It cost 1 250 000 in total", "The 12 Monkeys came back"]
+    texts = [f"then they saw {h} in the note" for h in hidden] + plain
+    own = spark.createDataFrame([(t,) for t in texts], "text string")
+    table = queries.read(spark, os.path.join(data_root, "sf0.01"), "documents").select("text")
+    weights = pd.train(table.union(own))
+    assert [pd.redacted(t, weights) for t in texts] == [
+        f"then they saw <{k.upper()}> in the note" for k in hidden.values()] + plain
+
+
 def test_redaction_keeps_other_columns(spark):
     rows = [("write to a.b@c.de, or call +1 (201) 555-0100.", "x", 1), (None, None, 2), ("", "y", 3)]
     df = spark.createDataFrame(rows, "text string, doc string, n_chars int")
