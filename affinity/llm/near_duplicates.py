@@ -15,7 +15,7 @@ Links: documents that agree on a band of registers share a bucket.  Comparing
 all members of a bucket would grow with its square, and classes do not need it:
 each member is compared with a few pivots, and only buckets that still hold
 several classes have the members outside the largest one compared with the
-others.  Pairs that agree on under ``MIN_AGREEMENT`` of all registers, four
+others.  Pairs that agree on under ``MIN_AGREEMENT`` of all registers, five
 deviations below what the threshold gives, are left out of that.  Two documents
 at the threshold share no bucket with probability below 0.0001.
 
@@ -39,7 +39,7 @@ THRESHOLD = 0.8
 BANDS, ROWS = 24, 5
 PIVOTS = 3
 REGISTERS = BANDS * ROWS
-MIN_AGREEMENT = 0.65
+MIN_AGREEMENT = 0.6
 
 
 def shingles(texts: list[str | None], n: int = SHINGLE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

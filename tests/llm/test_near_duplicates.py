@@ -1,5 +1,6 @@
 """Signatures against the index they estimate, and classes against all pairs."""
 
+import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -75,3 +76,9 @@ def test_odd_rows_and_large_groups(spark):
     kept = nd.one_of_each(df)
     assert {r.doc_id for r in kept.collect()} == {want[i] for i in want} | {None}
     assert nd.classes(df.limit(0)).count() == 0
+
+
+def test_hardly_any_link_agrees_on_too_few_registers():
+    n, p = nd.REGISTERS, nd.THRESHOLD
+    least = int(nd.MIN_AGREEMENT * n)
+    assert sum(math.comb(n, k) * p ** k * (1 - p) ** (n - k) for k in range(least)) < 1e-6
