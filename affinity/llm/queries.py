@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.llm import (
-    bpe_codec, importance, mixing, near_duplicates, personal_data, quality_rules, repeats,
+    bpe_codec, importance, mixing, near_duplicates, personal_data, quality_rules, repeated_wording, repeats,
     token_counts, token_store, topk_search,
 )
 from affinity.session import checkpoint_dir
@@ -118,3 +118,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that an earlier one has."""
     return repeats.removals(read(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without runs of fifty words that an earlier one has."""
+    return repeated_wording.removals(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
