@@ -112,9 +112,9 @@ class Block:
         return list(runs), np.array(which, np.int64), first, self.doc[first]
 
 
-def _shards(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Shards share out the range of hashes, so ascending hashes have ascending shards."""
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+def _share(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Shards share out the range of 32-bit hashes, so ascending hashes have ascending shards."""
+    return (hashes * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
 def later_copies(words: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -158,7 +158,7 @@ def removals(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFra
         for batch in batches:
             for block, *texts in zip(*[c.to_pylist() for c in batch.columns]):
                 hashes, several = Block(*texts).distinct()
-                cuts = np.searchsorted(_shards(hashes, shards), np.arange(shards + 1)).tolist()
+                cuts = np.searchsorted(_share(hashes >> np.uint64(32), shards), np.arange(shards + 1)).tolist()
                 parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 low = hashes.astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
@@ -199,7 +199,8 @@ def removals(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFra
                 if not runs:
                     continue
                 ids = b.ids[doc[np.unique(which, return_index=True)[1]]]
-                shard = _shards(np.array([h for h, _ in runs], np.uint64), shards)
+                # Deciding strings have low hashes, but their lower halves are spread evenly.
+                shard = _share(np.array([h & 0xFFFFFFFF for h, _ in runs], np.uint64), shards)
                 order = np.argsort(shard, kind="stable")
                 for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
                     words = [runs[i][1] for i in part]
