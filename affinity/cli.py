@@ -156,8 +156,8 @@ def _kmeans(spark, a):
     cols = a.columns.split(",") if a.columns else FEATURE_COLUMNS
     data = C.clustering_input(spark.read.parquet(a.points), cols)
     fitted = C.kmeans_runs(data, k=a.k, runs=a.runs, seed=a.seed, partitions=a.partitions)
-    model = fitted.models[fitted.best]
-    write_clusters(C.assign_clusters(model, data), C.cluster_centers(model, data), a.out, a.run_id)
+    centers = fitted.centers[fitted.best]
+    write_clusters(C.assign_clusters(centers, fitted.points), C.cluster_centers(centers, fitted.points), a.out, a.run_id)
     fitted.report.show()
 
 
@@ -270,7 +270,7 @@ def main(argv=None) -> None:
     k.add_argument("--run-id", required=True)
     k.add_argument("--k", type=int, default=10)
     k.add_argument("--runs", type=int, default=10)
-    k.add_argument("--partitions", type=int, default=16)
+    k.add_argument("--partitions", type=int, help="tasks to deal the points out to; by default, their size decides")
     k.add_argument("--seed", type=int, default=42)
     k.add_argument("--columns")
     k.set_defaults(run=_kmeans)

@@ -53,36 +53,33 @@ def scatter_matrix_points(spark: SparkSession, data_dir: str, n: int = SAMPLE_SI
 
 
 def kmeans_job(spark: SparkSession, data_dir: str, k: int = 10, runs: int = 10,
-               seed: int = SEED, partitions: int = C.FIT_PARTITIONS):
+               seed: int = SEED, partitions: int | None = None) -> C.KMeansRuns:
     data = C.clustering_input(tables.feature_points(spark, data_dir), COLS)
-    fitted = C.kmeans_runs(data, k=k, runs=runs, seed=seed, partitions=partitions)
-    return data, fitted
+    return C.kmeans_runs(data, k=k, runs=runs, seed=seed, partitions=partitions)
 
 
 def kmeans_best_of_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and iterations of ten k-means restarts, the cheapest marked."""
-    _, fitted = kmeans_job(spark, data_dir)
-    return fitted.report
+    return kmeans_job(spark, data_dir).report
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster label of every valid point under the cheapest of ten restarts."""
-    data, fitted = kmeans_job(spark, data_dir)
-    return C.assign_clusters(fitted.models[fitted.best], data)
+    fitted = kmeans_job(spark, data_dir)
+    return C.assign_clusters(fitted.centers[fitted.best], fitted.points)
 
 
 def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres, sizes and costs of the kept k-means solution."""
-    data, fitted = kmeans_job(spark, data_dir)
-    return C.cluster_centers(fitted.models[fitted.best], data)
+    fitted = kmeans_job(spark, data_dir)
+    return C.cluster_centers(fitted.centers[fitted.best], fitted.points)
 
 
 def scatter_matrix_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scatterplot-matrix rows of the sample, coloured by the kept k-means labels."""
-    data, fitted = kmeans_job(spark, data_dir)
-    model = fitted.models[fitted.best]
+    fitted = kmeans_job(spark, data_dir)
     sample = resample_points(spark, data_dir)
-    labelled = C.assign_clusters(model, C.clustering_input(sample, COLS))
+    labelled = C.assign_clusters(fitted.centers[fitted.best], C.clustering_input(sample, COLS))
     with_label = sample.join(labelled, "point_id", "left")
     return X.scatter_pairs(with_label, COLS, keep=["cluster"]).select(
         "point_id", "x_name", "y_name", "x", "y", "cluster")
@@ -122,9 +119,9 @@ def draw_stored_clusters(points: DataFrame, store: str, run_id: str, columns: Se
 def redraw_stored_clusters(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("f0", "f3", "f5"),
                            n: int = SAMPLE_SIZE, seeds: Sequence[int] = (SEED, SEED + 1)) -> DataFrame:
     """Cluster once, store the labels, then draw samples of chosen features from the store."""
-    data, fitted = kmeans_job(spark, data_dir)
-    model, store, run_id = fitted.models[fitted.best], job_folder(spark, "clusters"), "kept"
-    write_clusters(C.assign_clusters(model, data), C.cluster_centers(model, data), store, run_id)
+    fitted = kmeans_job(spark, data_dir)
+    centers, store, run_id = fitted.centers[fitted.best], job_folder(spark, "clusters"), "kept"
+    write_clusters(C.assign_clusters(centers, fitted.points), C.cluster_centers(centers, fitted.points), store, run_id)
     out = os.path.join(store, "sample")
     store_sample(draw_stored_clusters(
         tables.feature_points(spark, data_dir), store, run_id, columns, n, seeds), out)

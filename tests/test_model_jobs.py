@@ -3,6 +3,7 @@
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,16 +54,41 @@ def test_kmeans_laws(spark, data_dir):
     assert math.isclose(sum(r.cost for r in centers), best.cost, rel_tol=1e-6)
 
 
-def test_kmeans_costs_and_row_order(spark, data_dir):
+def test_kmeans_costs_and_partitioning(spark, data_dir):
     from affinity.operators import clustering as C
     from affinity.sources import tables
     points = C.clustering_input(tables.feature_points(spark, data_dir), ["f0", "f1", "f3"])
     runs = C.kmeans_runs(points, k=4, runs=3)
-    again = C.kmeans_runs(points.orderBy(F.rand(5)), k=4, runs=3)
-    x = [r.features.toArray() for r in points.collect()]
-    for report, model, other in zip(runs.report.collect(), runs.models, again.models):
-        centers = model.clusterCenters()
+    again = C.kmeans_runs(points.orderBy(F.rand(5)), k=4, runs=3, partitions=7)
+    x = [np.array(r.features) for r in points.collect()]
+    assert runs.report.collect() == again.report.collect()
+    for report, centers, other in zip(runs.report.collect(), runs.centers, again.centers):
         cost = sum(min(((p - c) ** 2).sum() for c in centers) for p in x)
-        assert math.isclose(report.cost, cost, rel_tol=1e-6)
-        for c, d in zip(centers, other.clusterCenters()):
-            assert c == pytest.approx(d, rel=1e-9)
+        assert math.isclose(report.cost, cost, rel_tol=1e-9)
+        assert (centers == other).all()      # to the last bit
+
+
+def test_kmeans_restarts_find_what_the_library_finds(spark):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    from affinity.operators import clustering as C
+    from affinity.schemas import FEATURE_COLUMNS
+    from affinity.sources import tables
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    points = C.clustering_input(tables.feature_points(spark, data), FEATURE_COLUMNS)
+    ours = min(r.cost for r in C.kmeans_runs(points).report.collect())
+    vectors = points.select(array_to_vector("features").alias("features")).cache()
+    theirs = min(KMeans(k=10, seed=s).fit(vectors).summary.trainingCost for s in range(5))
+    assert ours < 1.1 * theirs
+
+
+def test_kmeans_of_few_points(spark):
+    from affinity.operators import clustering as C
+    schema = "point_id bigint, f0 double"
+    same = C.clustering_input(spark.createDataFrame([(1, 2.0), (2, 2.0), (3, 5.0)], schema), ["f0"])
+    fitted = C.kmeans_runs(same, k=10, runs=2)
+    assert sorted(map(tuple, fitted.centers[fitted.best])) == [(2.0,), (5.0,)]
+    none = C.kmeans_runs(same.limit(0), k=10, runs=2)
+    assert [r.cost for r in none.report.collect()] == [0.0, 0.0]
+    assert C.assign_clusters(none.centers[0], none.points).count() == C.cluster_centers(none.centers[0], none.points).count() == 0

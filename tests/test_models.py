@@ -80,10 +80,10 @@ def test_kmeans_finds_blobs(spark):
     best = [r for r in report if r.is_best][0]
     assert best.cost == min(r.cost for r in report)
     assert math.isclose(best.cost, 24.0, rel_tol=1e-6)
-    centers = C.cluster_centers(fitted.models[fitted.best], data).collect()
+    centers = C.cluster_centers(fitted.centers[fitted.best], data).collect()
     assert sorted(r.size for r in centers) == [4, 4, 4]
     assert math.isclose(sum(r.cost for r in centers), best.cost, rel_tol=1e-6)
     got = sorted(tuple(round(v) for v in r.center) for r in centers)
     assert got == sorted(centres)
-    labels = C.assign_clusters(fitted.models[fitted.best], data).collect()
+    labels = C.assign_clusters(fitted.centers[fitted.best], data).collect()
     assert len(labels) == 12
