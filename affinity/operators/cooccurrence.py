@@ -8,10 +8,9 @@ triangle of X^T X, and ``n_users`` that of B^T B with B = (X > 0).
 
 Rather than emitting one Spark row per pair of movies inside every user
 (quadratic in a user's activity), each task folds its users into a partial
-matrix with dense BLAS products over chunks of users, or with vectorised
-sparse accumulation when k is large, and emits only its non-zero entries.
-A later ``groupBy`` sums the partials.  Rows shuffled are bounded by
-(tasks x k^2 / 2) no matter how many ratings a user has.
+matrix with dense BLAS products over chunks of users and emits only its
+non-zero entries.  A later ``groupBy`` sums the partials.  Rows shuffled are
+bounded by (tasks x k^2 / 2) no matter how many ratings a user has.
 """
 
 from __future__ import annotations
@@ -24,19 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.frames import bounded_broadcast
+from affinity.operators.tiles import pair_counts
 
 GRAM_SCHEMA = "pos_a INT, pos_b INT, weight BIGINT, n_users BIGINT"
 
-# Above this many movies the k x k dense accumulator is replaced by sparse
-# accumulation of the pairs actually present (exact in both cases).
+# Above this many movies a task could not hold all pairs, and tiles of them are
+# counted one by one instead (exact in both cases).
 DENSE_MAX_K = 2048
-# Dense chunk: rows x k cells per BLAS product; sparse chunk: pairs per batch.
-DENSE_CHUNK_CELLS = 4_000_000
-SPARSE_CHUNK_PAIRS = 4_000_000
-# A task emits its sparse partial sums and starts afresh past this many
-# distinct pairs, bounding its memory whatever k is; the later groupBy adds
-# the partial rows up.
-SPARSE_FLUSH_KEYS = 8_000_000
+DENSE_CHUNK_CELLS = 4_000_000  # rows x k cells per BLAS product
 
 
 def _flat_lists(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,66 +71,6 @@ def _dense_partials(k: int, chunk_cells: int):
     return run
 
 
-def _pairs_of(lengths: np.ndarray, pos: np.ndarray, n: np.ndarray):
-    """Vectorised upper-triangle pairs of every list: (key, weight) arrays."""
-    starts = np.concatenate([[0], np.cumsum(lengths)])
-    owner = np.repeat(np.arange(len(lengths)), lengths)
-    order = np.lexsort((pos, owner))
-    pos, n = pos[order], n[order]
-    idx = np.arange(len(pos))
-    later = starts[owner + 1] - idx - 1
-    total = int(later.sum())
-    left = np.repeat(idx, later)
-    first = np.repeat(np.cumsum(later) - later, later)
-    right = left + 1 + (np.arange(total) - first)
-    return left, right, pos, n
-
-
-def _sparse_partials(k: int, chunk_pairs: int, flush_keys: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys_acc, w_acc, u_acc = [], [], []
-
-        def reduce(keys, w, u):
-            uniq, inv = np.unique(keys, return_inverse=True)
-            return (uniq, np.bincount(inv, weights=w, minlength=len(uniq)),
-                    np.bincount(inv, weights=u, minlength=len(uniq)))
-
-        for batch in batches:
-            lengths, pos, n = _flat_lists(batch)
-            starts = np.concatenate([[0], np.cumsum(lengths)])
-            pairs = np.cumsum(lengths * (lengths - 1) // 2)
-            lo = 0
-            while lo < len(lengths):
-                # Largest run of users from ``lo`` whose pairs fit the budget (at least one user).
-                done = pairs[lo - 1] if lo else 0
-                hi = max(lo + 1, int(np.searchsorted(pairs, done + chunk_pairs, "right")))
-                left, right, p, c = _pairs_of(lengths[lo:hi], pos[starts[lo]:starts[hi]],
-                                              n[starts[lo]:starts[hi]])
-                if len(left):
-                    keys = p[left] * k + p[right]
-                    keys_acc.append(keys)
-                    w_acc.append(c[left] * c[right])
-                    u_acc.append(np.ones(len(keys)))
-                    if sum(len(x) for x in keys_acc) > chunk_pairs:
-                        merged = reduce(np.concatenate(keys_acc), np.concatenate(w_acc),
-                                        np.concatenate(u_acc))
-                        keys_acc, w_acc, u_acc = [merged[0]], [merged[1]], [merged[2]]
-                        if len(merged[0]) > flush_keys:
-                            yield emit(*merged)
-                            keys_acc, w_acc, u_acc = [], [], []
-                lo = hi
-        if keys_acc:
-            yield emit(*reduce(np.concatenate(keys_acc), np.concatenate(w_acc),
-                               np.concatenate(u_acc)))
-
-    def emit(keys, w, u) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array((keys // k).astype(np.int32)), pa.array((keys % k).astype(np.int32)),
-             pa.array(np.rint(w).astype(np.int64)), pa.array(np.rint(u).astype(np.int64))],
-            names=["pos_a", "pos_b", "weight", "n_users"])
-    return run
-
-
 def movie_positions(top: DataFrame) -> DataFrame:
     """(movie_id, pos): the chosen movies numbered from 0 in ascending id.
 
@@ -163,6 +97,9 @@ def co_rating_weights(counts: DataFrame, top: DataFrame, k: int) -> DataFrame:
     parameter k it is broadcast; each user's list after the join holds at most
     k entries, so gathering it per user is bounded as well.
     """
+    if k > DENSE_MAX_K:
+        return pair_counts(ratings_of_top_items(counts, top, k)).select(
+            "movie_a", "movie_b", "weight", "n_users")
     positions = movie_positions(top)
     small = bounded_broadcast(positions, k)
     lists = (
@@ -171,12 +108,7 @@ def co_rating_weights(counts: DataFrame, top: DataFrame, k: int) -> DataFrame:
         .agg(F.collect_list(F.struct("pos", "n")).alias("entries"))
         .select(F.col("entries.pos").alias("pos"), F.col("entries.n").alias("n"))
     )
-    # Budgets are read here, on the driver, and travel with the function.
-    if k <= DENSE_MAX_K:
-        fold = _dense_partials(k, DENSE_CHUNK_CELLS)
-    else:
-        fold = _sparse_partials(k, SPARSE_CHUNK_PAIRS, SPARSE_FLUSH_KEYS)
-    partials = lists.mapInArrow(fold, GRAM_SCHEMA)
+    partials = lists.mapInArrow(_dense_partials(k, DENSE_CHUNK_CELLS), GRAM_SCHEMA)
     summed = partials.groupBy("pos_a", "pos_b").agg(
         F.sum("weight").alias("weight"), F.sum("n_users").alias("n_users"))
     a = positions.select(F.col("pos").alias("pos_a"), F.col("movie_id").alias("movie_a"))

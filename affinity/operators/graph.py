@@ -184,25 +184,6 @@ def movie_neighbors(weights: DataFrame) -> DataFrame:
         F.col("best.weight").alias("weight"), "n_partners")
 
 
-def similar_movies(counts: DataFrame, n: int = 10) -> DataFrame:
-    """(movie_id, rank, similar_id, n_shared, similarity): the movies with the most similar raters.
-
-    ``counts`` has one row per user and movie.  Similarity is the share of both
-    movies' raters who rated both; ties go to the lower id.
-    """
-    raters = counts.groupBy("movie_id").agg(F.count("*").alias("raters"))
-    shared = co_rating_weights(counts, raters, raters.count())
-    a, b = (raters.select(F.col("movie_id").alias(f"movie_{x}"), F.col("raters").alias(x)) for x in "ab")
-    shared = shared.join(a, "movie_a").join(b, "movie_b").withColumn(
-        "similarity", F.col("n_users") / (F.col("a") + F.col("b") - F.col("n_users")))
-    both = shared.select(F.col("n_users").alias("n_shared"), "similarity", F.inline(F.array(
-        F.struct(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("similar_id")),
-        F.struct(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("similar_id")))))
-    order = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_id")
-    return both.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n).select(
-        "movie_id", "rank", "similar_id", "n_shared", "similarity")
-
-
 def genre_co_rating(counts: DataFrame, catalogue: DataFrame, n_genres: int = 19) -> DataFrame:
     """(genre_a, genre_b, weight, n_users): the co-rating graph at primary-genre level.
 

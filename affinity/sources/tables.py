@@ -30,6 +30,10 @@ def rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_events")
 
 
+def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "rating_sessions")
+
+
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies")
 

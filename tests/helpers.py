@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["rating_events", "movies", "movie_changes", "rating_lines", "movie_lines",
+TABLES = ["rating_events", "rating_sessions", "movies", "movie_changes", "rating_lines", "movie_lines",
           "text_lines", "skip_patterns", "feature_points"]
 
 

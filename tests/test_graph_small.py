@@ -112,8 +112,7 @@ def test_gram_partials_match_brute_force(spark, dense, monkeypatch):
     from affinity.operators.ratings import user_movie_counts
     if not dense:
         monkeypatch.setattr(C, "DENSE_MAX_K", 0)
-        monkeypatch.setattr(C, "SPARSE_CHUNK_PAIRS", 50)
-        monkeypatch.setattr(C, "SPARSE_FLUSH_KEYS", 5)
+        monkeypatch.setattr("affinity.operators.tiles.TILE", 2)
     counts = user_movie_counts(events)
     top = G.top_with_counts(counts, 7)
     got = {(r.movie_a, r.movie_b): (r.weight, r.n_users)
@@ -126,24 +125,19 @@ def test_gram_partials_match_brute_force(spark, dense, monkeypatch):
 def test_partial_folds_agree_under_any_budget():
     import numpy as np
     import pyarrow as pa
-    from affinity.operators.cooccurrence import _dense_partials, _sparse_partials
+    from affinity.operators.cooccurrence import _dense_partials
     rng = np.random.default_rng(1)
-    lists = [sorted(rng.choice(9, size=int(rng.integers(1, 7)), replace=False).tolist())
-             for _ in range(300)]
+    lists = [rng.choice(9, size=int(rng.integers(1, 7)), replace=False).tolist() for _ in range(300)]
     counts = [[int(rng.integers(1, 4)) for _ in entry] for entry in lists]
     batch = pa.RecordBatch.from_arrays(
-        [pa.array(lists, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int64()))],
-        names=["pos", "n"])
-
-    def summed(fold):
-        acc = {}
-        for out in fold(iter([batch, batch])):
-            for a, b, w, u in zip(*[out.column(i).to_pylist() for i in range(4)]):
-                cell = acc.setdefault((a, b), [0, 0])
-                cell[0] += w
-                cell[1] += u
-        return acc
-
-    dense = summed(_dense_partials(9, 20))
-    assert dense == summed(_sparse_partials(9, 7, 3)) == summed(_sparse_partials(9, 10**6, 10**6))
-    assert all(a < b for a, b in dense)
+        [pa.array(lists, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int64()))], names=["pos", "n"])
+    want = {}
+    for entry, n in zip(lists, counts):
+        for a, i in zip(entry, n):
+            for b, j in zip(entry, n):
+                if a < b:
+                    w, u = want.get((a, b), (0, 0))
+                    want[a, b] = w + 2 * i * j, u + 2
+    for cells in (20, 10**6):
+        [out] = _dense_partials(9, cells)(iter([batch, batch]))
+        assert {(a, b): (w, u) for a, b, w, u in zip(*[c.to_pylist() for c in out.columns])} == want
