@@ -122,10 +122,7 @@ def _als(spark, a):
         split = S.train_test_split(spark.read.parquet(a.ratings), a.seed)
     params = M.ALSParams(rank=a.rank, iterations=a.iterations, reg=a.reg,
                          user_blocks=a.user_blocks, item_blocks=a.item_blocks, seed=a.seed)
-    report = holdout_report(split, params).first()
-    print(report.asDict())
-    if a.model_out:
-        M.als_fit(split.where(F.col("split") == "train"), params).write().overwrite().save(a.model_out)
+    print(holdout_report(split, params, a.model_out).first().asDict())
 
 
 def _wordcount(spark, a):

@@ -1,0 +1,15 @@
+"""NumPy helpers for code that runs inside Spark tasks."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def largest(values: np.ndarray, n: int) -> np.ndarray:
+    """Marks the ``n`` largest values of each row; of equal ones, the first."""
+    n = min(n, values.shape[1])
+    if not n:
+        return np.zeros(values.shape, bool)
+    least = -np.partition(-values, n - 1, axis=1)[:, n - 1:n]
+    above, tied = values > least, values == least
+    return above | tied & (np.cumsum(tied, axis=1) <= n - above.sum(axis=1, keepdims=True))
