@@ -6,19 +6,21 @@ each is encoded once per worker.  Cuts are sought before spaces that follow a
 visible ASCII character, where tokens never join.  Only a long stretch without
 such a space is cut elsewhere; there the join is repaired: the text around it
 is encoded again, over a growing window, until its words meet those of the
-next chunk exactly.
+next chunk exactly.  Special tokens in a text part it before anything else.
 
 Null and empty texts have no ids and decode to an empty text.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from affinity.llm.pieces import GROUP, Memory, PieceEncoder
 
@@ -26,7 +28,8 @@ WINDOW = 8                      # bytes under the rolling hash
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 CUT_BITS = np.uint64(64 - 5)    # one of 32 places is a cut
 LONGEST = 4096                  # bytes without a natural cut
-MAX_CACHED = 60_000
+MAX_CACHED = 20_000
+BATCH = 1_000                   # texts handed on at once
 
 
 class ChunkCodec:
@@ -36,6 +39,8 @@ class ChunkCodec:
         self.pieces = PieceEncoder(path)
         self.tokenizer = self.pieces.tokenizer
         self.longest = longest
+        special = sorted(self.pieces.special, key=len, reverse=True)
+        self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.chunks = Memory(lambda chunk: self.pieces.raw(chunk.decode()), MAX_CACHED)
 
     def cuts(self, data: bytes) -> tuple[list[int], set[int]]:
@@ -56,8 +61,6 @@ class ChunkCodec:
         edges = np.concatenate(([0], spaces, [len(data)]))
         for k in np.flatnonzero(np.diff(edges) > self.longest):
             start, end = int(edges[k]), int(edges[k + 1])
-            if any(s.encode() in data[start:end] for s in self.pieces.special):
-                continue  # a cut could fall inside a special token
             at = np.arange(max(start + 1, WINDOW), end)
             forced.append(chosen(at[bytes_[at] & 0xC0 != 0x80]))
         if not forced:
@@ -66,6 +69,14 @@ class ChunkCodec:
         return sorted({*cuts.tolist(), *loose.tolist()}), set(loose.tolist())
 
     def ids(self, text: str) -> np.ndarray:
+        plain, *rest = self.special.split(text) if self.special else [text]
+        out = [self._plain(plain)]
+        for token, plain in zip(rest[::2], rest[1::2]):
+            out += [np.array([self.pieces.special[token]], self.pieces.dtype), self._plain(plain)]
+        return np.concatenate(out) if rest else out[0]
+
+    def _plain(self, text: str) -> np.ndarray:
+        """Ids of a text without special tokens."""
         data = text.encode()
         cuts, loose = self.cuts(data)
         edges = [0, *cuts, len(data)]
@@ -135,6 +146,11 @@ def codec(path: str) -> ChunkCodec:
     return ChunkCodec(path)
 
 
+def _packed(names: list[str]) -> Column:
+    """The named columns as one, which travels to Python and back unread."""
+    return F.struct(*[F.col(f"`{c}`") for c in names] or [F.lit(None)])
+
+
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """The rows of ``docs`` with an array column ``ids``, which replaces one of that name.
 
@@ -144,19 +160,21 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
         import pyarrow as pa
         encoder = codec(tokenizer)
         for batch in batches:
-            texts = [t or "" for t in batch.column(0).to_pylist()]
-            rows = [encoder.ids(t) for t in encoder.pieces.in_groups(texts)]
-            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            flat = np.concatenate([*rows, np.zeros(0, np.int32)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["doc", "ids"])
-
-    plain = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != ids])
-    packed = docs.select(F.col(text).alias("text"), F.struct(*plain.columns).alias("doc"))
-    doc = packed.schema["doc"].dataType.simpleString()
-    return packed.mapInArrow(run, f"doc {doc}, ids array<int>").select(
-        "doc.*", F.col("ids").alias(ids))
+            for part in (batch.slice(k, BATCH) for k in range(0, batch.num_rows, BATCH)):
+                texts = [t or "" for t in part.column(0).to_pylist()]
+                rows = [encoder.ids(t) for t in encoder.pieces.in_groups(texts)]
+                ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+                flat = np.concatenate(rows).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                    names=["text", "others", "ids"])
+
+    others = [c for c in docs.columns if c not in (text, ids)]
+    packed = docs.select(F.col(f"`{text}`").alias("text"), _packed(others).alias("others"))
+    schema = T.StructType([*packed.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    return packed.mapInArrow(run, schema).select(
+        *[(F.col("text") if c == text else F.col("others").getField(c)).alias(c) for c in docs.columns if c != ids],
+        F.col("ids").alias(ids))
 
 
 def decode(rows: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -165,14 +183,14 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "token_ids", text: str =
         import pyarrow as pa
         decoder = codec(tokenizer)
         for batch in batches:
-            texts = []
             for k in range(0, batch.num_rows, GROUP):  # ids take far more room as Python integers
-                texts += [decoder.text(i or []) for i in batch.column(0).slice(k, GROUP).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(texts, pa.string())],
-                                             names=["row", "text"])
+                part = batch.slice(k, GROUP)
+                texts = [decoder.text(i or []) for i in part.column(0).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(1), pa.array(texts, pa.string())],
+                                                 names=["others", "text"])
 
     others = [c for c in rows.columns if c not in (ids, text)]
-    packed = rows.select(F.col(ids).alias("ids"), F.struct(*others).alias("row"))
-    row = packed.schema["row"].dataType.simpleString()
-    return packed.mapInArrow(run, f"row {row}, text string").select(
-        "row.*", F.col("text").alias(text))
+    packed = rows.select(F.col(f"`{ids}`").alias("ids"), _packed(others).alias("others"))
+    schema = T.StructType([packed.schema["others"], T.StructField("text", T.StringType())])
+    return packed.mapInArrow(run, schema).select(
+        *[F.col("others").getField(c).alias(c) for c in others], F.col("text").alias(text))

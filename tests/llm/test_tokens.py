@@ -41,6 +41,18 @@ def test_counts_and_ids_of_odd_texts():
             text.replace(" ", ""), add_special_tokens=False).ids
 
 
+def test_special_tokens_beside_long_stretches_without_spaces():
+    lib, codec = library("byte_bpe_50k.json"), ChunkCodec(queries.tokenizer_file("byte_bpe_50k.json"))
+    rng = random.Random(6)
+    chinese = [chr(c) for c in range(0x4E00, 0x4F00)] + ["\u3002", "\uff0c"]
+    base64 = [*"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"]
+    for _ in range(60):
+        parts = [rng.choice(["".join(rng.choices(rng.choice([chinese, base64]), k=rng.choice([40, 3000, 9000]))),
+                             "<|endoftext|>", " ", "\n", "It's a test. ", "<|endof"]) for _ in range(8)]
+        text = "".join(parts)
+        assert codec.ids(text).tolist() == lib.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_queries_agree_with_the_library(spark, data_root, folder):
     data, docs = table(spark, data_root, folder)
@@ -96,7 +108,7 @@ def test_packed_numbers_are_selected_exactly():
 
 
 def test_encoding_keeps_other_columns(spark):
-    df = spark.createDataFrame([("hello", 1, "x"), (None, 2, None)], "text string, ids int, doc string")
+    df = spark.createDataFrame([("hello", 1, "x"), (None, 2, None)], "text string, ids int, `others.x` string")
     path = queries.tokenizer_file("byte_bpe_50k.json")
     back = bpe_codec.decode(bpe_codec.encode(df, path), path)
     assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == [
