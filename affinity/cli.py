@@ -159,10 +159,9 @@ def _kmeans(spark, a):
 
 
 def _sample(spark, a):
-    from affinity.operators.features import distinct_points
     from affinity.operators.sampling import resample
     from affinity.plans.explore import store_sample
-    store_sample(resample(distinct_points(spark.read.parquet(a.points)), "point_id", a.n, a.seed),
+    store_sample(resample(spark.read.parquet(a.points), "point_id", a.n, a.seed),
                  a.out)
 
 

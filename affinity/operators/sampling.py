@@ -6,7 +6,7 @@ never on partitioning or order, so reruns on a resized cluster agree.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,13 +101,28 @@ def item_mean_baseline_rmse(split: DataFrame) -> DataFrame:
 
 
 def resample(df: DataFrame, key: str, n: int, seed: int = 42) -> DataFrame:
-    """The n rows with the smallest MD5(seed|key) value, ties to the lower key.
+    """One row for each of the n keys with the smallest MD5(seed|key), ties to the lower key.
 
-    Rows must be distinct per key.  ``orderBy`` + ``limit`` plans as a per-task
-    top-n merged on one task; nothing but n rows ever leaves a task.
+    Rows of one key count as copies.  Every task keeps the n lowest of its distinct
+    keys, looking at no other column, and sends only those on.  The chosen keys then
+    pick their rows out of the table, so no stage moves more than n rows a task.
     """
-    h = md5_prefix(seed, F.col(key))
-    return df.withColumn("sample_hash", h).orderBy("sample_hash", key).limit(n).drop("sample_hash")
+    columns = ["sample_hash", key]
+
+    def lowest(batches: Iterator) -> Iterator:
+        import pandas as pd
+        held = None
+        for batch in batches:
+            if held is not None and len(held) == n and n:
+                batch = batch[batch["sample_hash"] <= held["sample_hash"].iloc[-1]]
+            held = pd.concat([held, batch]).drop_duplicates().sort_values(columns).head(n)
+        if held is not None:
+            yield held
+
+    keys = df.select(md5_prefix(seed, F.col(key)).alias("sample_hash"), key).where(F.col(key).isNotNull())
+    types = ", ".join(f"`{name}` {kind}" for name, kind in keys.dtypes)
+    chosen = keys.mapInPandas(lowest, types).distinct().orderBy(*columns).limit(n).select(key)
+    return df.join(bounded_broadcast(chosen, n), key, "left_semi").dropDuplicates([key])
 
 
 def sample_order(df: DataFrame, key: str, seed: int = 42) -> Column:

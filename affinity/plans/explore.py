@@ -43,7 +43,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_points(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE,
                     seed: int = SEED) -> DataFrame:
     """A repeatable sample of n points; another seed gives another sample."""
-    return resample(_points(spark, data_dir).select("point_id", *COLS), "point_id", n, seed)
+    return resample(tables.feature_points(spark, data_dir).select("point_id", *COLS), "point_id", n, seed)
 
 
 def scatter_matrix_points(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE,

@@ -1,5 +1,6 @@
 """Property tests: field splitting follows the JVM split rule; splits are stable."""
 
+import hashlib
 import re
 
 from hypothesis import given, settings
@@ -48,3 +49,15 @@ def test_split_side_ignores_partitioning(spark, rows, parts):
     one = {tuple(r[:3]): r.split for r in assign_split(df, 42).collect()}
     many = {tuple(r[:3]): r.split for r in assign_split(df.repartition(parts), 42).collect()}
     assert one == many
+
+
+def test_sample_of_copied_rows(spark):
+    from affinity.operators.sampling import resample
+    # A third of the rows are copies of one point.
+    rows = [(i % 500, float(i % 500), "x") for i in range(1500)] + [(7, 7.0, "x")] * 750 + [(None, 0.0, "x")]
+    points = spark.createDataFrame(rows, "point_id bigint, f0 double, sample_hash string").repartition(6)
+    got = resample(points, "point_id", 40, seed=3).collect()
+    hashes = {i: int(hashlib.md5(f"3|{i}".encode()).hexdigest()[:8], 16) for i in range(500)}
+    assert sorted(r.point_id for r in got) == sorted(sorted(hashes, key=lambda i: (hashes[i], i))[:40])
+    assert all(r.f0 == r.point_id for r in got)
+    assert resample(points, "point_id", 0).count() == 0 and resample(points, "point_id", 9999).count() == 500
