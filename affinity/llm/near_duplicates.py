@@ -15,8 +15,9 @@ Links: documents that agree on a band of registers share a bucket.  Comparing
 all members of a bucket would grow with its square, and classes do not need it:
 each member is compared with a few pivots, and only buckets that still hold
 several classes have the members outside the largest one compared with the
-others.  Pairs that agree on under ``MIN_AGREEMENT`` of all registers, five
-deviations below what the threshold gives, are left out of that.  Two documents
+others.  Parity sketches rule out most of those pairs beforehand: every shingle
+flips one bit of its document's sketch, so two bags differ in at least as many
+shingles as their sketches do in bits.  No link is lost by that.  Two documents
 at the threshold share no bucket with probability below 0.0001.
 
 Rows that share an id count as one document.  Null ids form no class.  Texts
@@ -28,7 +29,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinity.llm.wordhash import blocks, mix, ngrams
@@ -39,7 +40,7 @@ THRESHOLD = 0.8
 BANDS, ROWS = 24, 5
 PIVOTS = 3
 REGISTERS = BANDS * ROWS
-MIN_AGREEMENT = 0.6
+SKETCH = 64  # 64-bit words of a parity sketch
 
 
 def shingles(texts: list[str | None], n: int = SHINGLE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -112,9 +113,25 @@ def band_keys(times: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def register_marks(times: np.ndarray) -> np.ndarray:
-    """15 bits of each register, enough to tell whether two registers agree."""
-    return (mix(np.ascontiguousarray(times).view(np.uint64)) >> np.uint64(49)).astype(np.int16)
+def parity_sketches(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One sketch for each text; each bit tells whether an odd number of shingles fell on it."""
+    out = np.zeros((len(sizes), SKETCH), np.uint64)
+    place = mix(grams ^ np.uint64(0xA0761D6478BD642F))
+    word = (place >> np.uint64(6)) % np.uint64(SKETCH)
+    np.bitwise_xor.at(out.reshape(-1), np.repeat(np.arange(len(sizes)), sizes) * SKETCH + word.astype(np.int64),
+                      np.uint64(1) << (place & np.uint64(63)))
+    return out.view(np.int64)
+
+
+def may_link(a: str, b: str, threshold: float) -> Column:
+    """Whether structs ``a`` and ``b`` of a size and a sketch leave room for a similarity of ``threshold``.
+
+    Bags that differ in d of their n shingles have similarity (n - d) / (n + d).
+    """
+    size_a, size_b = F.col(a)["size"], F.col(b)["size"]
+    most = (size_a + size_b) * (1 - threshold) / (1 + threshold) + 1e-6
+    flips = F.zip_with(F.col(a)["bits"], F.col(b)["bits"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return (F.abs(size_a - size_b) <= most) & (F.aggregate(flips, F.lit(0), lambda n, x: n + x) <= most)
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -127,7 +144,7 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """``(id, copy, bands, marks)`` of every text with words; ``copy`` names its exact text."""
+    """``(id, copy, bands, size, bits)`` of every text with words; ``copy`` names its exact text."""
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
         for batch in batches:
@@ -142,10 +159,11 @@ def _signed(docs: DataFrame) -> DataFrame:
 
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(rows), batch.column(1).take(rows), lists(band_keys(times)),
-                    lists(register_marks(times))], names=["id", "copy", "bands", "marks"])
+                    pa.array(sizes[some].astype(np.int64)), lists(parity_sketches(grams, sizes)[some])],
+                    names=["id", "copy", "bands", "size", "bits"])
 
     return docs.select("id", F.md5("text").alias("copy"), "text").mapInArrow(
-        run, "id bigint, copy string, bands array<bigint>, marks array<smallint>")
+        run, "id bigint, copy string, bands array<bigint>, size bigint, bits array<bigint>")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -221,16 +239,17 @@ def classes(docs: DataFrame, id: str = "doc_id", text: str = "text",
                                        F.count("*").alias("k")).where("k > 1").drop("k")
     split = materialize(split.join(main, "bucket"), "split-buckets")
     buckets = split.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
-    marked = split.join(signed.groupBy("id").agg(F.min("marks").alias("marks")), "id").join(buckets, "id")
+    sketches = signed.join(texts.select("id", F.md5("text").alias("copy")), ["id", "copy"]).groupBy("id").agg(
+        F.min(F.struct("size", "bits")).alias("sketch"))
+    marked = split.join(sketches, "id").join(buckets, "id")
     others = marked.where("label <> main").select("bucket", F.col("id").alias("a"), F.col("label").alias("la"),
-                                                  F.col("marks").alias("ma"), F.col("buckets").alias("sa"))
+                                                  F.col("sketch").alias("ka"), F.col("buckets").alias("sa"))
     rest = marked.select(F.col("bucket").alias("same"), F.col("id").alias("b"), F.col("label").alias("lb"),
-                         F.col("marks").alias("mb"), F.col("buckets").alias("sb"))
-    agreeing = F.size(F.filter(F.zip_with("ma", "mb", lambda x, y: x == y), lambda same: same))
+                         F.col("sketch").alias("kb"), F.col("buckets").alias("sb"))
     # A pair that shares several buckets is taken up in the first of them only.
     first = F.array_min(F.array_intersect("sa", "sb")) == F.col("bucket")
     rest = others.join(rest, (F.col("bucket") == F.col("same")) & (F.col("la") != F.col("lb")) & first
-                       & (agreeing >= int(MIN_AGREEMENT * REGISTERS))).select("a", "b")
+                       & may_link("ka", "kb", threshold)).select("a", "b")
     late = _verified(ordered(rest).join(ordered(pairs), ["a", "b"], "left_anti"), texts, threshold)
     labels = components(links.union(late).union(equal))
     return _labelled(rows.select("id"), labels).select(F.col("id").alias(id), F.col("label").alias("class_id"))

@@ -1,6 +1,5 @@
 """Signatures against the index they estimate, and classes against all pairs."""
 
-import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -78,7 +77,20 @@ def test_odd_rows_and_large_groups(spark):
     assert nd.classes(df.limit(0)).count() == 0
 
 
-def test_hardly_any_link_agrees_on_too_few_registers():
-    n, p = nd.REGISTERS, nd.THRESHOLD
-    least = int(nd.MIN_AGREEMENT * n)
-    assert sum(math.comb(n, k) * p ** k * (1 - p) ** (n - k) for k in range(least)) < 1e-6
+def test_sketches_never_rule_out_a_link(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(300):  # made-up pairs of bags, many of them close to the threshold
+        a = [f"w{w}" for w in rng.integers(0, 40 if i % 3 else 4000, rng.integers(1, 1500))]
+        b = list(a)
+        for at in rng.integers(0, len(a), int(len(a) * rng.random() * 0.06)):
+            b[at] = "other"
+        sides = []
+        for _, grams, sizes in nd.shingles([" ".join(a), " ".join(b)]):
+            sides += [(int(n), bits.tolist()) for n, bits in zip(sizes, nd.parity_sketches(grams, sizes))]
+        rows.append((*sides, index(bag(" ".join(a)), bag(" ".join(b)))))
+    side = "struct<size: bigint, bits: array<bigint>>"
+    df = spark.createDataFrame(rows, f"a {side}, b {side}, similarity double")
+    got = df.select("similarity", nd.may_link("a", "b", nd.THRESHOLD).alias("may")).collect()
+    assert all(r.may for r in got if r.similarity >= nd.THRESHOLD)
+    assert sum(r.may for r in got if r.similarity < 0.75) < 0.1 * sum(r.similarity < 0.75 for r in got)
