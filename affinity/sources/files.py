@@ -14,6 +14,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from affinity.functions.frames import bounded_broadcast
+
 
 def read_line_files(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
     """(file_name, line_no, line) for every line of the text files under ``path``.
@@ -26,10 +28,11 @@ def read_line_files(spark: SparkSession, path: str, base: str | None = None) ->
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_block_start").alias("block_start")))
-    return number_lines(raw, base or path)
+    # A split either ends its file or fills a task of its own.
+    return number_lines(raw, base or path, len(raw.inputFiles()) + raw.rdd.getNumPartitions())
 
 
-def number_lines(raw: DataFrame, base: str) -> DataFrame:
+def number_lines(raw: DataFrame, base: str, most_splits: int | None = None) -> DataFrame:
     """Number lines of (line, file_path, block_start) rows straight from a text scan.
 
     Rows of one input split are consecutive within one task, so their
@@ -38,6 +41,9 @@ def number_lines(raw: DataFrame, base: str) -> DataFrame:
     the file's earlier splits (a window over the small per-split table) give
     the offset.  Must be applied to the scan's own partitions, before any
     shuffle.
+
+    With ``most_splits``, a bound on the number of splits, the offsets are sent to the
+    scan's tasks, so that no line is shuffled; a million splits hold over 100 TB of large files.
     """
     raw = raw.withColumn("row_id", F.monotonically_increasing_id())
     splits = raw.groupBy("file_path", "block_start").agg(
@@ -45,8 +51,10 @@ def number_lines(raw: DataFrame, base: str) -> DataFrame:
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    numbered = raw.join(splits.select("file_path", "block_start", "first_id", "lines_before"),
-                        ["file_path", "block_start"])
+    offsets = splits.select("file_path", "block_start", "first_id", "lines_before")
+    if most_splits is not None:
+        offsets = bounded_broadcast(offsets, most_splits)
+    numbered = raw.join(offsets, ["file_path", "block_start"])
     return numbered.select(
         relative_name(F.col("file_path"), base).alias("file_name"),
         (F.col("lines_before") + F.col("row_id") - F.col("first_id") + 1).cast("bigint")

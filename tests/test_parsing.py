@@ -86,11 +86,15 @@ def test_read_line_files_across_splits(spark, scratch):
     with open(os.path.join(root, "big.tsv"), "w") as f:
         f.write("\n".join(body) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = read_line_files(spark, root)
         rows = df.select("line_no", "line").collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan  # lines stay where they are read
     assert len(rows) == len(body)
     assert all(body[r.line_no - 1] == r.line for r in rows)
 
