@@ -4,7 +4,7 @@ Two bag-of-n-gram models over hashed words and word pairs are counted: one on
 documents known to be good (the target), one on the whole corpus.  A document's
 weight is the log-ratio of its probability under both.  Adding Gumbel noise and
 keeping the highest ``share`` draws documents without replacement in proportion
-to their weights.
+to their weights.  The cut is exact; rows that tie with the last one are kept.
 
 The target model is counted on at most ``max_target`` labelled documents, drawn
 by hash; the corpus model and the cut cover every document.
@@ -80,12 +80,42 @@ def log_weights(docs: DataFrame, ratios: np.ndarray, id: str, text: str) -> Data
         run, f"id {kind}, log_weight double")
 
 
+def nth_highest(values: DataFrame, n: int, few: int = 10_000) -> float | None:
+    """The exact ``n``-th highest of the one column of ``values``, counted from 1.
+
+    Approximate quantiles bracket it; each pass counts what lies above the bracket
+    and looks at its inside only, until ``few`` rows or a single value are left.
+    """
+    values = values.toDF("v")
+    size = values.count()
+    if not 1 <= n <= size:
+        return None
+    while size > few:
+        share, slack = 1 - n / size, 3 / few
+        low, high = values.agg(F.percentile_approx(
+            "v", [max(share - slack, 0.0), min(share + slack, 1.0)], few)).first()[0]
+        above, inside = values.agg(F.count_if(F.col("v") > high), F.count_if(F.col("v").between(low, high))).first()
+        if not above < n <= above + inside or inside == size:
+            # Ties fill the bracket, or it missed: part the values at its lower end instead.
+            equal = values.where(F.col("v") == low).count()
+            more = values.where(F.col("v") > low).count()
+            if more < n <= more + equal:
+                return low
+            values = values.where(F.col("v") > low if n <= more else F.col("v") < low)
+            n, size = (n, more) if n <= more else (n - more - equal, size - more - equal)
+            continue
+        values, n, size = values.where(F.col("v").between(low, high)), n - above, inside
+        if low == high:
+            return low
+    return sorted((r.v for r in values.collect()), reverse=True)[n - 1]  # at most ``few`` rows
+
+
 def resample(docs: DataFrame, good: DataFrame, share: float, id: str = "doc_id", text: str = "text",
              max_target: int = MAX_TARGET, seed: int = 0) -> DataFrame:
     """``(id, log_weight, kept)`` for every row of ``docs``.
 
     ``good`` holds the ids of known good documents in a column named like ``id``.
-    ``share`` of all rows is kept, exact to one in 100,000.
+    ``share`` of all rows is kept, rounded to a whole row.
     """
     chosen = good.select(F.col(id).alias("id")).distinct().orderBy(
         F.xxhash64(F.lit(seed), "id"), "id").limit(max_target)
@@ -95,6 +125,6 @@ def resample(docs: DataFrame, good: DataFrame, share: float, id: str = "doc_id",
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed + 1), "id"), 11) + 0.5) / float(1 << 53)
     drawn = materialize(log_weights(docs, ratios, id, text).withColumn(
         "draw", F.col("log_weight") - F.log(-F.log(uniform))), "importance-weights")
-    cut = drawn.agg(F.percentile_approx("draw", 1.0 - share, 100_000)).first()[0]
-    return drawn.select(F.col("id").alias(id), "log_weight",
-                        (F.col("draw") >= F.lit(cut)).alias("kept"))
+    cut = nth_highest(drawn.select("draw"), round((share or 0) * drawn.count()))
+    kept = F.lit(False) if cut is None else F.col("draw") >= F.lit(cut)
+    return drawn.select(F.col("id").alias(id), "log_weight", kept.alias("kept"))

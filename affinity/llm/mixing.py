@@ -10,7 +10,7 @@ So the cut that draws are held against is set for each size class, largest
 documents first, from word totals by draw: what one class takes too much or too
 little of, the next makes up for.  A document's chance stays the fraction.
 
-Rows that repeat an id share its draw.  Null sources form one source.  Rows of
+Rows that repeat an id share its draw; rows without one draw by their text.  Null sources form one source.  Rows of
 size 0 are never taken.
 """
 
@@ -89,7 +89,7 @@ def copies(docs: DataFrame, weights: Sequence[float] = (1.0,), total_share: floa
 
     The mix holds ``total_share`` times all words.
     """
-    draw = F.xxhash64(F.lit(seed), F.col(id))
+    draw = F.xxhash64(F.lit(seed), F.col(id), F.when(F.col(id).isNull(), F.col(text)))
     df = docs.select(
         F.struct("*").alias("doc"), F.col(source).alias("source"),
         F.coalesce(word_count(F.col(text)), F.lit(0)).cast("bigint").alias("size"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 BLOCK = 8                 # dimensions added at a time
 QUERY_STRIPE = 4096       # rows, about
-CANDIDATE_STRIPE = 65536
+CANDIDATE_STRIPE = 8192
 SCALE = 256
 
 
@@ -70,7 +70,8 @@ def best(query: np.ndarray, own: int, candidates: np.ndarray, ids: np.ndarray, k
 def search(queries: DataFrame, candidates: DataFrame, k: int, id: str = "vec_id",
            vector: str = "embedding", scale: int = SCALE) -> DataFrame:
     """``(query_id, rank, id, score)``: the ``k`` best candidates of each query, ties to
-    the smaller id.  Ids are whole numbers, unique in each table."""
+    the smaller id.  Ids are whole numbers; of rows that repeat an id, the one with the highest
+    components, compared in order, counts."""
     def prepared(df: DataFrame) -> DataFrame:
         return df.select(F.col(id).cast("bigint").alias("id"),
                          scaled(F.col(vector), scale).alias("v")).where("id is not null and v is not null")
@@ -84,9 +85,16 @@ def search(queries: DataFrame, candidates: DataFrame, k: int, id: str = "vec_id"
     c = c.withColumn("cs", F.pmod(F.xxhash64("id"), F.lit(c_stripes))).withColumn(
         "qs", F.explode(F.expr(f"sequence(0L, {q_stripes - 1}L)")))
 
+    def single(rows):
+        if not rows["id"].duplicated().any():
+            return rows
+        order = sorted(range(len(rows)), key=lambda i: (rows["id"].iloc[i], list(rows["v"].iloc[i])))
+        return rows.iloc[order].drop_duplicates("id", keep="last")
+
     def meet(q_rows, c_rows):
         import pandas as pd
         parts = []
+        q_rows, c_rows = single(q_rows), single(c_rows)
         if len(q_rows) and len(c_rows):
             width = max(q_rows["v"].map(len).max(), c_rows["v"].map(len).max())
             vectors, asked = _matrix(c_rows["v"], width), _matrix(q_rows["v"], width)

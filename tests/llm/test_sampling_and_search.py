@@ -3,7 +3,7 @@
 import math
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -91,6 +91,48 @@ def test_search_over_many_stripes_with_ties_and_odd_vectors(spark, monkeypatch):
     assert topk_search.search(two.limit(0), two, 5).count() == 0
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(0, [1.0, 1.0])] * 3 + [(1, [2.0, 0.0])] * 4 + [(2, [1.0, 0.0]), (2, [0.0, 9.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = topk_search.search(df.where("vec_id = 0"), df, 5).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1, 2 * 65536), (0, 2, 2, 65536)]
+
+
+def test_rows_without_an_id_draw_on_their_own(spark):
+    rows = [(None, " ".join(["w"] * 6 + [f"t{i}"]), "x") for i in range(1000)]  # made up for the test
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert abs(mixing.mix(df, total_share=0.7).count() - 700) <= 10
+
+
+def test_nth_highest_is_exact(spark):
+    rng = np.random.default_rng(6)
+    for values in (rng.normal(size=3000), rng.integers(0, 4, 3000).astype(float), np.zeros(500)):
+        df = spark.createDataFrame([(float(v),) for v in values], "v double")
+        for n in (1, 37, len(values) // 2, len(values)):
+            assert importance.nth_highest(df, n, few=100) == np.sort(values)[-n]
+        assert importance.nth_highest(df, 0) is importance.nth_highest(df, len(values) + 1) is None
+
+
+def test_weights_and_draws_equal_plain_python(spark):
+    rng = np.random.default_rng(7)
+    texts = {i: " ".join(f"{'good' if i % 3 else 'bad'}{w}" for w in rng.integers(0, 30, 1 + i % 40)) for i in range(120)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = importance.resample(df, df.where("doc_id % 3 = 1").select("doc_id"), 0.25).collect()
+
+    def grams(i):
+        words = texts[i].split(" ")
+        return words + list(zip(words, words[1:]))
+
+    corpus = Counter(g for i in texts for g in grams(i))
+    target = Counter(g for i in texts if i % 3 == 1 for g in grams(i))
+    buckets = importance.BUCKETS * importance.SMOOTHING
+    shift = math.log((sum(corpus.values()) + buckets) / (sum(target.values()) + buckets))
+    want = {i: sum(math.log((target[g] + 1) / (corpus[g] + 1)) + shift for g in grams(i)) for i in texts}
+    close = [math.isclose(r.log_weight, want[r.doc_id], rel_tol=1e-6, abs_tol=1e-6) for r in got]
+    assert np.mean(close) > 0.5  # the others hold an n-gram that shares its counter
+    assert sum(r.kept for r in got) == 30
+
+
 def test_word_hashes_name_words():
     texts = ["a bc a", None, " ", "bc\x0ba é", "a" * 3, "x" * (1 << 20) + " a"]
     seen = {}
