@@ -77,7 +77,9 @@ def beginnings(turns: DataFrame, conversations: DataFrame | None = None, id: str
             [pa.array(c, k) for c, k in zip(columns, kinds)],
             names=["id", "depth", "node", "parent", "size", "before", "last"])
 
-    ordered = rows.where("id IS NOT NULL").repartition("id").sortWithinPartitions(
+    # Dealt out by a hash of their own: rows united from several tables may claim to be parted by id
+    # already, each table in its own way, and would then stay where they are.
+    ordered = rows.where("id IS NOT NULL").repartition(F.xxhash64("id")).sortWithinPartitions(
         "id", F.asc_nulls_first("turn"), "role", "digest")
     return ordered.select("id", "digest", "size").mapInArrow(
         run, f"id {kind}, depth bigint, node binary, parent binary, size bigint, before bigint, last boolean")
@@ -186,8 +188,10 @@ def trie(turns: DataFrame, conversations: DataFrame | None = None, id: str = "co
         F.count_if(~F.col("last") & (F.col("own_depth") <= F.col("depth") + 1)).alias("n_children"),
         F.sum("leaf").alias("n_leaves"), F.sum(F.greatest(F.expr("own_before - before"), F.lit(0))).alias("saved"))
     parents = groups.select(F.col("node").alias("parent"), F.col("id").alias("other"))
+    # A parent that was not grouped has one member, so its child has the same.
+    only = F.when(F.col("parent").isNotNull(), F.col("owner.id"))
     nodes = nodes.join(parents, "parent", "left").select(
-        "node", "owner.id", "depth", "parent", F.col("other").alias("parent_id"),
+        "node", "owner.id", "depth", "parent", F.coalesce("other", only).alias("parent_id"),
         "n_members", "n_ends", "n_children", "n_leaves", "saved")
     alone = own.select(
         "node", "id", "depth", "parent", F.col("id").alias("parent_id"), F.lit(1).cast("bigint").alias("n_members"),

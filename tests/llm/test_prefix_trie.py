@@ -4,7 +4,8 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from affinity.llm import prefix_trie
 
@@ -56,3 +57,32 @@ def test_one_conversation_and_none(spark):
     one = spark.createDataFrame([(3, None, None, None), (3, 1, "user", "Hi."), (3, 1, "user", "Hi.")], schema)
     assert found(DataFrame.union(*prefix_trie.trie(one)[:2])) == expected({3: [("", ""), ("user", "Hi."), ("user", "Hi.")]})
     assert [part.count() for part in prefix_trie.trie(one.limit(0))] == [0, 0, 0]
+
+
+def test_turns_from_several_tables(spark):
+    """Tables that were shuffled by conversation already, into different numbers of partitions."""
+    schema = "conv_id long, turn int, role string, text string"
+    paths = {c: [("user", "Hi."), ("assistant", f"{c % 7} {'x' * 50}"), ("user", str(c))] for c in range(3000)}
+    rows = [(c, d, *t) for c, turns in paths.items() for d, t in enumerate(turns)]
+    size = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(size, "20k")
+    try:
+        first, rest = (spark.createDataFrame([r for r in rows if (r[1] < 1) == start], schema).groupBy(
+            "conv_id", "turn").agg(F.max("role").alias("role"), F.max("text").alias("text")).withColumn(
+            "turn", F.row_number().over(Window.partitionBy("conv_id").orderBy("turn")) + (0 if start else 1))
+            for start in (True, False))
+        ids = spark.createDataFrame([(c,) for c in paths], "conv_id long").distinct()
+        trie = prefix_trie.trie(first.union(rest), ids)
+        assert found(trie.shared.union(trie.single)) == expected(paths)
+    finally:
+        spark.conf.unset(size)
+
+
+def test_single_nodes_taken_for_shared_ones(spark, monkeypatch):
+    """Half of the sketch is crowded, so some nodes are grouped whose parents are not."""
+    monkeypatch.setattr(prefix_trie, "MAX_CELLS", 1 << 12)
+    paths = {c: [("user", f"{c} {d}") for d in range(20)] for c in range(150)}
+    turns = spark.createDataFrame([(c, d, *t) for c, said in paths.items() for d, t in enumerate(said)],
+                                  "conv_id long, turn int, role string, text string")
+    trie = prefix_trie.trie(turns)
+    assert found(trie.shared.union(trie.single)) == expected(paths)
