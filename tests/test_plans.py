@@ -73,3 +73,10 @@ def test_parsers_split_each_line_at_most_twice(spark, data_dir):
     for parsed in (ingest.load_rating_lines(spark, data_dir), ingest.load_movie_lines(spark, data_dir)):
         optimized = P.valid_rows(parsed)._jdf.queryExecution().optimizedPlan().toString()
         assert optimized.count("split(") <= 2
+
+
+def test_delivery_conflicts_shuffle_once(spark, data_dir, capsys):
+    """Every delivery is sent on once, as it is; no copy is made for each distinct count."""
+    text_plan = plan(ratings.delivery_conflicts(spark, data_dir), capsys)
+    assert text_plan.count(") Exchange") == 1
+    assert "Expand" not in text_plan
