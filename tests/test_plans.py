@@ -80,3 +80,9 @@ def test_delivery_conflicts_shuffle_once(spark, data_dir, capsys):
     text_plan = plan(ratings.delivery_conflicts(spark, data_dir), capsys)
     assert text_plan.count(") Exchange") == 1
     assert "Expand" not in text_plan
+
+
+def test_split_groups_events_after_the_shuffle(spark, data_dir):
+    """Before the shuffle, tasks would hold a group for nearly every row of their input."""
+    tree = modelling.train_test_split(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in tree and "HashAggregate" not in tree.split("Exchange hashpartitioning", 1)[1]
