@@ -59,3 +59,28 @@ def test_stored_clusters_keep_their_colours(spark, scratch):
     assert all(r.cluster == r.point_id % 4 for r in rows)
     other = explore.draw_stored_clusters(points, scratch, "r1", ["f0", "f1", "f2"], n=20, seeds=[1]).collect()
     assert {r.point_id for r in other} == {r.point_id for r in rows if r.seed == 1}
+
+
+def fits_of(monkeypatch, job):
+    """(parameters, ratings) of every fit that ``job`` makes."""
+    fits, fit = [], M.als_fit
+
+    def noted(train, params):
+        fits.append((params, train.count()))
+        return fit(train, params)
+
+    monkeypatch.setattr(M, "als_fit", noted)
+    job().collect()
+    return fits
+
+
+def test_months_fitted_at_once_share_the_cores(spark, data_dir, monkeypatch):
+    fits = fits_of(monkeypatch, lambda: E.als_monthly_backtest(spark, data_dir, iterations=1))
+    cores = spark.sparkContext.defaultParallelism
+    share = min(cores, max(2, -(-cores // E.PARALLEL_FITS)))
+    assert {(p.user_blocks, p.item_blocks) for p, _ in fits} == {(share, share)}
+
+
+def test_large_shared_fits_get_more_blocks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert M.sharing(M.ALSParams(), spark, 4, cores * M.BLOCK_RATINGS).user_blocks == cores
