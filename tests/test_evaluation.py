@@ -81,6 +81,15 @@ def test_months_fitted_at_once_share_the_cores(spark, data_dir, monkeypatch):
     assert {(p.user_blocks, p.item_blocks) for p, _ in fits} == {(share, share)}
 
 
+def test_settings_validated_at_once_share_the_cores(spark, data_dir, monkeypatch):
+    *fits, last = fits_of(monkeypatch, lambda: E.als_parameter_search(
+        spark, data_dir, ranks=(2,), regs=(0.2,), folds=2, iterations=1))
+    cores = spark.sparkContext.defaultParallelism
+    share = min(cores, max(2, -(-cores // E.PARALLEL_FITS)))
+    assert [(p.user_blocks, p.item_blocks) for p, _ in fits] == [(share, share)] * 2
+    assert last[0].user_blocks == -1 and last[1] == sum(n for _, n in fits)
+
+
 def test_large_shared_fits_get_more_blocks(spark):
     cores = spark.sparkContext.defaultParallelism
     assert M.sharing(M.ALSParams(), spark, 4, cores * M.BLOCK_RATINGS).user_blocks == cores
