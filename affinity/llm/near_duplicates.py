@@ -186,23 +186,37 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``(id, label)``: the smallest id that links ``(a, b)`` connect each id with."""
-    both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct()
-    edges = materialize(both, "links")
-    labels = materialize(edges.groupBy("a").agg(F.min("b").alias("m")).select(
-        F.col("a").alias("id"), F.least("a", "m").alias("label")), "labels")
+    """``(id, label)``: the smallest id that links ``(a, b)`` connect each id with.
+
+    Every id hangs below its smallest neighbour, and so, step by step, below the top of a
+    tree.  Only links between different tops are left for the next round, which has at most
+    half as many ids; a large group of near copies is thus gone over once, not in every round.
+    """
+    def ends(a: Column | str, b: Column | str) -> list[Column]:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    edges = materialize(links.where("a <> b").select(*ends("a", "b")).distinct(), "links")
+    labels = None
     while True:
-        # The smallest label among neighbours, then the label of that label.
-        near = edges.join(labels, edges["b"] == labels["id"]).groupBy("a").agg(F.min("label").alias("n"))
-        low = labels.join(near, labels["id"] == near["a"]).select(
-            "id", F.col("label").alias("old"), F.least("label", "n").alias("label"))
-        low = materialize(low, "labels")
-        jump = labels.select(F.col("id").alias("label"), F.col("label").alias("next"))
-        after = materialize(low.join(jump, "label", "left").select(
-            "id", "old", F.least("label", "next").alias("label")), "labels")
-        if after.where("label < old").isEmpty():
-            return after.select("id", "label")
+        near = edges.union(edges.select("b", "a")).groupBy("a").agg(F.min("b").alias("m"))
+        tops = _tops(materialize(near.select(F.col("a").alias("id"), F.least("a", "m").alias("label")), "labels"))
+        labels = tops if labels is None else materialize(
+            labels.join(tops.toDF("label", "top"), "label", "left").select(
+                "id", F.coalesce("top", "label").alias("label")), "labels")
+        edges = materialize(edges.join(tops.toDF("a", "top_a"), "a").join(tops.toDF("b", "top_b"), "b").where(
+            "top_a <> top_b").select(*ends("top_a", "top_b")).distinct(), "links")
+        if edges.isEmpty():
+            return labels
+
+
+def _tops(labels: DataFrame) -> DataFrame:
+    """``labels`` with each id's label replaced by the last one that following labels leads to."""
+    while True:
+        after = materialize(labels.join(labels.toDF("label", "next"), "label").select(
+            "id", F.col("label").alias("old"), F.col("next").alias("label")), "labels")
         labels = after.select("id", "label")
+        if after.where("label < old").isEmpty():
+            return labels
 
 
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -251,7 +265,8 @@ def classes(docs: DataFrame, id: str = "doc_id", text: str = "text",
     rest = others.join(rest, (F.col("bucket") == F.col("same")) & (F.col("la") != F.col("lb")) & first
                        & may_link("ka", "kb", threshold)).select("a", "b")
     late = _verified(ordered(rest).join(ordered(pairs), ["a", "b"], "left_anti"), texts, threshold)
-    labels = components(links.union(late).union(equal))
+    # The classes so far stand for their links.
+    labels = components(found.select(F.col("id").alias("a"), F.col("label").alias("b")).union(late).union(equal))
     return _labelled(rows.select("id"), labels).select(F.col("id").alias(id), F.col("label").alias("class_id"))
 
 

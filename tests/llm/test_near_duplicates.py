@@ -1,10 +1,12 @@
 """Signatures against the index they estimate, and classes against all pairs."""
 
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from affinity.llm import near_duplicates as nd
 from affinity.llm import queries
@@ -94,3 +96,22 @@ def test_sketches_never_rule_out_a_link(spark):
     got = df.select("similarity", nd.may_link("a", "b", nd.THRESHOLD).alias("may")).collect()
     assert all(r.may for r in got if r.similarity >= nd.THRESHOLD)
     assert sum(r.may for r in got if r.similarity < 0.75) < 0.1 * sum(r.similarity < 0.75 for r in got)
+
+
+def test_links_are_not_followed_again_in_every_round(spark, monkeypatch):
+    ids = list(range(100))
+    random.Random(4).shuffle(ids)
+    chains = [ids[:70], ids[70:]]
+    links = [pair for chain in chains for pair in zip(chain, chain[1:])]
+    read = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda a: read.add(1) is None, "boolean").asNondeterministic()
+    store = nd.materialize
+
+    def counted(df, name):
+        stored = store(df, name)
+        return stored.coalesce(1).where(count("a")) if name == "links" else stored
+
+    monkeypatch.setattr(nd, "materialize", counted)
+    found = nd.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    assert sorted(map(tuple, found)) == sorted((i, min(chain)) for chain in chains for i in chain)
+    assert read.value <= 7 * len(links)
